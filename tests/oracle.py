@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None
@@ -53,7 +53,19 @@ def _norm(v):
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     frame = frame[columns].astype(object).where(frame[columns].notna(), None)
     rows = [tuple(_norm(v) for v in r) for r in frame.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
@@ -67,4 +79,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) ->
         g, e = rows_of(got, cols), rows_of(expected, cols)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starloom.plans import catalog, customers, facts, staging
+from starloom.plans import buyers, catalog, customers, delivery, facts, geo, sales, staging
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -29,6 +29,24 @@ CASES = [
     ("review_dim_build", catalog.review_dim_build, catalog.REVIEW_DIM_BUILD_SQL, False),
     ("category_translation_gaps", catalog.category_translation_gaps, catalog.CATEGORY_TRANSLATION_GAPS_SQL, False),
     ("duplicate_review_ids", catalog.duplicate_review_ids, catalog.DUPLICATE_REVIEW_IDS_SQL, False),
+    ("monthly_kpis", sales.monthly_kpis, sales.MONTHLY_KPIS_SQL, False),
+    ("seller_revenue_ranking", sales.seller_revenue_ranking, sales.SELLER_REVENUE_RANKING_SQL, False),
+    ("category_revenue_rollup", sales.category_revenue_rollup, sales.CATEGORY_REVENUE_ROLLUP_SQL, False),
+    ("payment_reconciliation", sales.payment_reconciliation, sales.PAYMENT_RECONCILIATION_SQL, False),
+    ("payment_type_mix", sales.payment_type_mix, sales.PAYMENT_TYPE_MIX_SQL, False),
+    ("category_pairs_in_orders", sales.category_pairs_in_orders, sales.CATEGORY_PAIRS_IN_ORDERS_SQL, True),
+    ("seller_scorecard", sales.seller_scorecard, sales.SELLER_SCORECARD_SQL, False),
+    ("delivery_days_by_state", delivery.delivery_days_by_state, delivery.DELIVERY_DAYS_BY_STATE_SQL, False),
+    ("late_delivery_rate", delivery.late_delivery_rate, delivery.LATE_DELIVERY_RATE_SQL, False),
+    ("order_stage_durations", delivery.order_stage_durations, delivery.ORDER_STAGE_DURATIONS_SQL, False),
+    ("weekend_purchase_share", delivery.weekend_purchase_share, delivery.WEEKEND_PURCHASE_SHARE_SQL, False),
+    ("review_score_by_delay", delivery.review_score_by_delay, delivery.REVIEW_SCORE_BY_DELAY_SQL, False),
+    ("review_answer_latency", delivery.review_answer_latency, delivery.REVIEW_ANSWER_LATENCY_SQL, False),
+    ("cohort_retention", buyers.cohort_retention, buyers.COHORT_RETENTION_SQL, False),
+    ("customer_repeat_purchase", buyers.customer_repeat_purchase, buyers.CUSTOMER_REPEAT_PURCHASE_SQL, False),
+    ("rfm_segments", buyers.rfm_segments, buyers.RFM_SEGMENTS_SQL, False),
+    ("zip_centroids", geo.zip_centroids, geo.ZIP_CENTROIDS_SQL, False),
+    ("customer_seller_distance", geo.customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL, False),
 ]
 
 
