@@ -19,7 +19,7 @@ from starloom.functions.timestamps import (
 )
 from starloom.operators.dedupe import latest_per_key
 from starloom.session import scratch_path
-from starloom.sources.tables import read_source, write_table
+from starloom.sources.tables import read_source, snapshot_sources, write_table
 
 # Timestamp-text columns of the order feed.
 ORDER_TIMESTAMP_COLUMNS = [
@@ -231,3 +231,20 @@ SELECT order_id, purchase_ts, first_extracted_at,
        CAST(date_sub('day', purchase_ts, first_extracted_at) AS INTEGER) AS lag_days
 FROM p WHERE first_extracted_at > purchase_ts + INTERVAL 2 DAY
 """
+
+
+def stage_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verbatim staging copies of the customer, product, order and review extracts.
+
+    Each run writes fresh copies (replacing earlier ones) and reports the
+    source row counts.
+    """
+    return snapshot_sources(spark, source_dir, scratch_path(spark, "staging"))
+
+
+STAGE_SNAPSHOTS_SQL = """
+SELECT 'stg_customer_feed' AS table_name, count(*) AS n_rows FROM customer_feed
+UNION ALL SELECT 'stg_product_catalog', count(*) FROM product_catalog
+UNION ALL SELECT 'stg_order_feed', count(*) FROM order_feed
+UNION ALL SELECT 'stg_order_reviews', count(*) FROM order_reviews
+"""

@@ -55,7 +55,7 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get["n"])
 
 
-def stage_snapshots(
+def snapshot_sources(
     spark: SparkSession,
     source_dir: str,
     staging_dir: str,
