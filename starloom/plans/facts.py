@@ -455,3 +455,12 @@ WHERE o.order_delivered_customer_date IS NOT NULL
   AND {_VALID.format(c="o.order_purchase_timestamp")}
   AND {_VALID.format(c="o.order_delivered_customer_date")}
 """
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write all seven warehouse tables; report each table's row count."""
+    tables = warehouse_tables(spark, source_dir)
+    return union_all(
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in tables.items()
+    )
