@@ -380,15 +380,16 @@ def lookup_as_of(
     """
     first = F.min(spec.effective).over(Window.partitionBy(spec.key))
     versions = dim.select(
-        F.col(spec.key).alias("_vkey"),
+        F.col(spec.key),
         F.col(spec.sk),
         F.when(F.col(spec.effective) == first, F.lit(None)).otherwise(F.col(spec.effective)).alias("_from"),
         F.col(spec.expiry).alias("_until"),
-    )
-    ts = F.col(fact_ts)
+    ).alias("_v")
+    ts = F.col(f"_f.{fact_ts}")
     cond = (
-        (F.col(fact_key) == F.col("_vkey"))
-        & (F.col("_from").isNull() | (F.col("_from") <= ts))
-        & (F.col("_until").isNull() | (ts < F.col("_until")))
+        (F.col(f"_f.{fact_key}") == F.col(f"_v.{spec.key}"))
+        & (F.col("_v._from").isNull() | (F.col("_v._from") <= ts))
+        & (F.col("_v._until").isNull() | (ts < F.col("_v._until")))
     )
-    return facts.join(versions, cond, how).drop("_vkey", "_from", "_until")
+    joined = facts.alias("_f").join(versions, cond, how)
+    return joined.select(*[F.col(f"_f.{c}") for c in facts.columns], F.col(f"_v.{spec.sk}"))
