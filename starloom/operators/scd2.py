@@ -373,10 +373,14 @@ def lookup_as_of(
     """Attach to each fact row the surrogate key of the version valid at ``fact_ts``.
 
     Each key's earliest version counts as valid from the beginning of time,
-    so facts older than the first load still find their version.  The join
-    keeps the business-key equality, so Spark plans it as a shuffled equi
-    join with a range residual (adaptive execution splits a hot key) rather
-    than a nested loop.
+    so facts older than the first load still find their version.
+
+    The range join runs in two equi-joins so that a key with a huge share of
+    the facts never meets all of its versions in one task: the distinct
+    (key, day) pairs of the facts -- at most one per key and day -- are
+    matched to the versions overlapping that day, and the facts are then
+    joined on (key, day), where at most a few candidate versions remain and
+    the exact ``effective <= ts < expiry`` test picks one.
     """
     first = F.min(spec.effective).over(Window.partitionBy(spec.key))
     versions = dim.select(
@@ -385,11 +389,32 @@ def lookup_as_of(
         F.when(F.col(spec.effective) == first, F.lit(None)).otherwise(F.col(spec.effective)).alias("_from"),
         F.col(spec.expiry).alias("_until"),
     ).alias("_v")
+    days = (
+        facts.select(F.col(fact_key).alias("_dkey"), F.to_date(fact_ts).alias("_day"))
+        .where(F.col("_dkey").isNotNull() & F.col("_day").isNotNull())
+        .distinct()
+        .alias("_d")
+    )
+    day_start = F.col("_d._day").cast("timestamp_ntz")
+    day_end = F.date_add(F.col("_d._day"), 1).cast("timestamp_ntz")
+    overlaps = (
+        (F.col("_d._dkey") == F.col(f"_v.{spec.key}"))
+        & (F.col("_v._from").isNull() | (F.col("_v._from") < day_end))
+        & (F.col("_v._until").isNull() | (F.col("_v._until") > day_start))
+    )
+    candidates = days.join(versions, overlaps, "inner").select(
+        F.col("_d._dkey").alias("_ckey"),
+        F.col("_d._day").alias("_cday"),
+        F.col(f"_v.{spec.sk}").alias("_csk"),
+        F.col("_v._from").alias("_cfrom"),
+        F.col("_v._until").alias("_cuntil"),
+    ).alias("_c")
     ts = F.col(f"_f.{fact_ts}")
     cond = (
-        (F.col(f"_f.{fact_key}") == F.col(f"_v.{spec.key}"))
-        & (F.col("_v._from").isNull() | (F.col("_v._from") <= ts))
-        & (F.col("_v._until").isNull() | (ts < F.col("_v._until")))
+        (F.col(f"_f.{fact_key}") == F.col("_c._ckey"))
+        & (F.to_date(ts) == F.col("_c._cday"))
+        & (F.col("_c._cfrom").isNull() | (F.col("_c._cfrom") <= ts))
+        & (F.col("_c._cuntil").isNull() | (ts < F.col("_c._cuntil")))
     )
-    joined = facts.alias("_f").join(versions, cond, how)
-    return joined.select(*[F.col(f"_f.{c}") for c in facts.columns], F.col(f"_v.{spec.sk}"))
+    joined = facts.alias("_f").join(candidates, cond, how)
+    return joined.select(*[F.col(f"_f.{c}") for c in facts.columns], F.col("_c._csk").alias(spec.sk))
