@@ -164,3 +164,26 @@ def test_delivery_model_beats_the_mean(spark, sf001):
         F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("base"),
     ).first()
     assert r.mae <= 0.85 * r.base
+
+
+def test_sales_fact_matches_sql_and_as_of_keys(spark, sf0001):
+    from starloom.plans.catalog import PRODUCT_DIM_UPSERT_SQL, SELLER_DIM_UPSERT_SQL
+    from starloom.plans.sqltext import LINES_CTE, STAGED_CUSTOMERS_CTE, VALID_ORDERS_CTE
+    from tests.oracle import assert_same_rows, duckdb_result
+
+    sql = f"""
+    WITH {VALID_ORDERS_CTE}, {STAGED_CUSTOMERS_CTE}, {LINES_CTE},
+    p AS ({PRODUCT_DIM_UPSERT_SQL}), s AS ({SELLER_DIM_UPSERT_SQL})
+    SELECT l.order_id, l.order_item_id, p.product_sk, s.seller_sk,
+           CAST(l.price AS DOUBLE) AS price, CAST(l.freight AS DOUBLE) AS freight_value,
+           o.purchase_ts AS order_purchase_timestamp
+    FROM lines_v l JOIN orders_v o USING (order_id) JOIN customers_v c ON c.customer_id = o.customer_id
+    JOIN p USING (product_id) JOIN s USING (seller_id)
+    """
+    sales = facts.sales_fact_build(spark, sf0001)
+    cols = ["order_id", "order_item_id", "product_sk", "seller_sk", "price", "freight_value", "order_purchase_timestamp"]
+    assert_same_rows(sales.select(*cols), duckdb_result(sf0001, sql))
+    assert sales.select("sales_pk").distinct().count() == sales.count()
+    as_of = facts.fulfillment_fact_as_of(spark, sf0001).select("order_id", F.col("customer_sk").alias("f_sk"))
+    linked = sales.join(as_of, "order_id")
+    assert linked.count() > 0 and linked.where(F.col("customer_sk") != F.col("f_sk")).count() == 0

@@ -145,3 +145,12 @@ def test_replayed_history_has_sound_periods(spark, odd):
 
     raw = spark.read.parquet(os.path.join(odd, "customer_feed.parquet"))
     assert scd2_integrity(replay_history(raw), "customer_unique_id").count() == 0
+
+
+def test_strict_merge_twice_changes_nothing(spark, sf0001):
+    raw = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
+    from starloom.plans.customers import merge_snapshot, previous_dimension
+
+    once = merge_snapshot(previous_dimension(raw), raw, dt.datetime(2019, 4, 1), strict=True)
+    twice = merge_snapshot(once, raw, dt.datetime(2019, 5, 1), strict=True)
+    assert as_rows(twice) == as_rows(once)
