@@ -21,6 +21,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(instant) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of the session time zone.
+
+    ``F.lit(datetime)`` makes a zoned TIMESTAMP whose wall clock shifts with
+    the session time zone; building the literal from its text does not.
+    """
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """TIMESTAMP_NTZ of well-formed text, NULL for NULL or malformed text."""
     t = _col(text)

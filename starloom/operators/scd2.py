@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.timestamps import ntz
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.session import materialize
 
@@ -139,7 +140,7 @@ def scd2_merge(
     are numbered after the largest key in business-key order.
     """
     max_sk, _ = _check_batch_time(dim, spec, batch_ts)
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    ts = ntz(batch_ts)
     history = dim.where(~F.coalesce(F.col(spec.current), F.lit(False)))
     current = dim.where(F.coalesce(F.col(spec.current), F.lit(False))).withColumn(
         "_has_cur", F.lit(True)
@@ -344,7 +345,7 @@ def scd2_fold(
     batches = [r[0] for r in staged.select(batch_col).distinct().orderBy(batch_col).collect()]
     for b in batches:
         dim = materialize(
-            scd2_merge(dim, staged.where(F.col(batch_col) == F.lit(b)), spec, b, null_safe, dedupe_first)
+            scd2_merge(dim, staged.where(F.col(batch_col) == ntz(b)), spec, b, null_safe, dedupe_first)
         )
     return dim
 
@@ -356,7 +357,7 @@ def current_versions(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
 
 def versions_as_of(dim: DataFrame, spec: Scd2Spec, instant: dt.datetime) -> DataFrame:
     """The version of each key that was valid at ``instant``: effective <= T < expiry."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = ntz(instant)
     return dim.where(
         (F.col(spec.effective) <= t) & (F.col(spec.expiry).isNull() | (t < F.col(spec.expiry)))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.text import score_1_to_5
-from starloom.functions.timestamps import parse_timestamp
+from starloom.functions.timestamps import parse_timestamp, ntz
 from starloom.operators.dedupe import first_per_key, latest_per_key
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.scd1 import scd1_upsert
@@ -68,7 +68,7 @@ def product_dimension(catalog: DataFrame, cutoff: dt.datetime = FIRST_LOAD_CUTOF
     spark = catalog.sparkSession
     first = materialize(
         upsert_products(
-            spark.createDataFrame([], PRODUCT_SCHEMA), catalog.where(F.col("extracted_at") < F.lit(cutoff))
+            spark.createDataFrame([], PRODUCT_SCHEMA), catalog.where(F.col("extracted_at") < ntz(cutoff))
         )
     )
     return upsert_products(first, catalog)
@@ -79,7 +79,7 @@ def seller_dimension(registry: DataFrame, cutoff: dt.datetime = FIRST_LOAD_CUTOF
     spark = registry.sparkSession
     first = materialize(
         upsert_sellers(
-            spark.createDataFrame([], SELLER_SCHEMA), registry.where(F.col("extracted_at") < F.lit(cutoff))
+            spark.createDataFrame([], SELLER_SCHEMA), registry.where(F.col("extracted_at") < ntz(cutoff))
         )
     )
     return upsert_sellers(first, registry)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.timestamps import ntz
 from starloom.functions.text import normal_city
 from starloom.operators.audits import (
     conflict_count,
@@ -94,7 +95,7 @@ def replay_history(customer_feed: DataFrame, dim: DataFrame | None = None) -> Da
 
 def previous_dimension(customer_feed: DataFrame) -> DataFrame:
     """The dimension as first loaded from rows extracted before the history cutoff."""
-    early = customer_feed.where(F.col("extracted_at") < F.lit(HISTORY_CUTOFF_TS))
+    early = customer_feed.where(F.col("extracted_at") < ntz(HISTORY_CUTOFF_TS))
     return initial_load(early, HISTORY_CUTOFF_TS)
 
 
@@ -239,7 +240,7 @@ def surrogate_key_assignment(
     """
     feed = read_source(spark, source_dir, "customer_feed")
     persons = feed.groupBy("customer_unique_id").agg(
-        (F.min("extracted_at") >= F.lit(cutoff)).alias("_newcomer")
+        (F.min("extracted_at") >= ntz(cutoff)).alias("_newcomer")
     )
     keyed = assign_surrogate_keys(
         persons, "customer_sk", order_by=["_newcomer", "customer_unique_id"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import decimal_text
-from starloom.functions.timestamps import is_malformed_timestamp, parse_timestamp, whole_days_between
+from starloom.functions.timestamps import is_malformed_timestamp, parse_timestamp, whole_days_between, ntz
 from starloom.operators.audits import foreign_key_violations, orphan_audit, primary_key_violations
 from starloom.operators.calendar import date_dimension
 from starloom.operators.keys import assign_surrogate_keys
@@ -205,7 +205,7 @@ def fulfillment_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_source(spark, source_dir, "order_feed")
     customers = read_source(spark, source_dir, "customer_feed")
     dim = materialize(initial_load(customers, INITIAL_LOAD_TS))
-    before = F.col("extracted_at") < F.lit(UPSERT_CUTOFF)
+    before = F.col("extracted_at") < ntz(UPSERT_CUTOFF)
     base, _ = fulfillment_fact(orders.where(before), customers.where(before), dim)
     base = write_table(base, scratch_path(spark, "fact_fulfillment_base"))
     merged = merge_fact_by_order(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import score_1_to_5, zip5
-from starloom.functions.timestamps import whole_days_between
+from starloom.functions.timestamps import whole_days_between, ntz
 from starloom.operators.dedupe import first_per_key, latest_per_key
 from starloom.plans.buyers import RFM_AS_OF, person_orders
 from starloom.plans.facts import delivered_candidates
@@ -69,8 +69,8 @@ def delivery_days_model(
     sketches, so training is one aggregation however large the history.
     """
     frame = delivery_training_frame(spark, source_dir)
-    train = frame.where(F.col("purchase_ts") < F.lit(TRAINING_CUTOFF))
-    score = frame.where(F.col("purchase_ts") >= F.lit(TRAINING_CUTOFF))
+    train = frame.where(F.col("purchase_ts") < ntz(TRAINING_CUTOFF))
+    score = frame.where(F.col("purchase_ts") >= ntz(TRAINING_CUTOFF))
     median = F.percentile_approx("label", 0.5, 10_000)
     overall = train.agg(median.alias("m")).first()["m"]
     per_state = (
@@ -125,8 +125,8 @@ def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
     length of the wait, the delivery facts that move review scores.
     """
     frame = _fill_numeric(review_training_frame(spark, source_dir), REVIEW_FEATURES)
-    train = frame.where(F.col("purchase_ts") < F.lit(TRAINING_CUTOFF))
-    score = frame.where(F.col("purchase_ts") >= F.lit(TRAINING_CUTOFF))
+    train = frame.where(F.col("purchase_ts") < ntz(TRAINING_CUTOFF))
+    score = frame.where(F.col("purchase_ts") >= ntz(TRAINING_CUTOFF))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=REVIEW_FEATURES, outputCol="features"),
@@ -161,7 +161,7 @@ def customer_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
             F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("monetary"),
             F.max_by(zip5("customer_zip_code_prefix"), "purchase_ts").alias("zip_prefix"),
         )
-        .withColumn("recency_days", whole_days_between("last_ts", F.lit(RFM_AS_OF)).cast("double"))
+        .withColumn("recency_days", whole_days_between("last_ts", ntz(RFM_AS_OF)).cast("double"))
     )
     cents = centroids(read_source(spark, source_dir, "zip_geolocation")).select("zip_prefix", "lat", "lng")
     persons = _fill_numeric(per_person.join(cents, "zip_prefix", "left"), PERSON_FEATURES)
