@@ -50,15 +50,18 @@ def _apply_micro_batch(store_dir: str):
         log = read_if_exists(spark, f"{store_dir}/_log")
         if log is not None and log.where(F.col("epoch") == epoch_id).limit(1).count() > 0:
             return
-        rows = batch.select(*[f.name for f in CUSTOMER_FEED_SCHEMA.fields])
-        if rows.limit(1).count() == 0:
-            return
-        current = latest_version(spark, store_dir)
-        if current is None:
-            current = empty_dimension(spark, CUSTOMER_DIM)
-        merged = scd2_replay(current, with_daily_batches(rows), CUSTOMER_DIM)
-        path = f"{store_dir}/versions/epoch={epoch_id}"
-        merged.write.mode("overwrite").parquet(path)
+        rows = batch.select(*[f.name for f in CUSTOMER_FEED_SCHEMA.fields]).persist()
+        try:
+            if rows.isEmpty():
+                return
+            current = latest_version(spark, store_dir)
+            if current is None:
+                current = empty_dimension(spark, CUSTOMER_DIM)
+            merged = scd2_replay(current, with_daily_batches(rows), CUSTOMER_DIM)
+            path = f"{store_dir}/versions/epoch={epoch_id}"
+            merged.write.mode("overwrite").parquet(path)
+        finally:
+            rows.unpersist()
         spark.createDataFrame([Row(epoch=epoch_id, path=path)]).write.mode("append").parquet(
             f"{store_dir}/_log"
         )

@@ -21,7 +21,8 @@ def write_days(df, folder, days):
     (
         df.where(F.to_date("extracted_at").isin(days))
         .withColumn("day", F.date_format("extracted_at", "yyyy-MM-dd"))
-        .repartition("day")
+        .repartitionByRange(4, "day")
+        .sortWithinPartitions("day")
         .write.mode("append")
         .partitionBy("day")
         .parquet(folder)
