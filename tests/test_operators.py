@@ -231,3 +231,18 @@ def test_type1_upsert_keeps_keys_and_adds_new(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "p1", "new"), (2, "p2", "keep"), (3, "p0", "fresh")]
     again = scd1_upsert(got, staged, "id", "sk", {"cat": F.col("cat")})
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in got.collect())
+
+
+def test_star_schema_is_created_once_and_reset_only_on_request(spark):
+    import tempfile
+
+    from starloom.plans.schema import STAR_SCHEMA, init_star_schema
+
+    folder = tempfile.mkdtemp(prefix="star-")
+    assert sorted(init_star_schema(spark, folder)) == sorted(STAR_SCHEMA)
+    spark.createDataFrame([(1,)], "date_actual int").write.mode("append").parquet(f"{folder}/marker")
+    assert init_star_schema(spark, folder) == []
+    assert sorted(init_star_schema(spark, folder, reset=True)) == sorted(STAR_SCHEMA)
+    for name, schema in STAR_SCHEMA.items():
+        table = spark.read.parquet(f"{folder}/{name}")
+        assert table.count() == 0 and [f.name for f in table.schema] == [f.name for f in schema]
