@@ -30,7 +30,7 @@ from starloom.operators.scd2 import (
     scd2_replay,
     versions_as_of,
 )
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.tables import read_source, write_table
 
 CUSTOMER_DIM = Scd2Spec(
@@ -288,10 +288,22 @@ def unify_city(customer_feed: DataFrame) -> DataFrame:
     )
 
 
+def unify_source_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Overwrite the source customer table at ``table_path`` with unified cities.
+
+    The unified rows are checkpointed first, so the overwrite never deletes
+    files the plan is still reading; the table read back is returned.
+    """
+    unified = materialize(unify_city(spark.read.parquet(table_path)))
+    unified.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def unify_customer_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unify conflicting cities and overwrite the source customer table (a new copy here)."""
-    feed = read_source(spark, source_dir, "customer_feed")
-    return write_table(unify_city(feed), scratch_path(spark, "src_customer_feed_unified"))
+    """Load the customer feed into a source-layer table, then unify its cities in place."""
+    table = scratch_path(spark, "src_customers")
+    write_table(read_source(spark, source_dir, "customer_feed"), table)
+    return unify_source_table(spark, table)
 
 
 UNIFY_CUSTOMER_CITY_SQL = """
