@@ -158,20 +158,24 @@ def as_of_fact_and_history(spark: SparkSession, source_dir: str) -> tuple[DataFr
     return fact, dim
 
 
-def annual_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered orders and mean delivery days per calendar year and state at order time."""
-    fact, dim = as_of_fact_and_history(spark, source_dir)
-    calendar = date_dimension(spark, CALENDAR_START, CALENDAR_END).select("date_actual", "year_actual")
-    rows = fact.join(F.broadcast(calendar), fact["order_purchase_date"] == calendar["date_actual"], "inner")
+def annual_report(fact: DataFrame, dim: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders and mean delivery days per calendar year and the state valid at purchase."""
+    days = calendar.select("date_actual", "year_actual")
+    rows = fact.join(F.broadcast(days), fact["order_purchase_date"] == days["date_actual"], "inner")
     rows = rows.join(dim.select("customer_sk", "customer_state"), "customer_sk", "inner")
     return rows.groupBy("year_actual", "customer_state").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg("delivery_actual_days").alias("avg_delivery_days")
     )
 
 
-def delivery_by_address_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean delivery days per address version next to the previous version's mean."""
+def annual_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and mean delivery days per calendar year and state at order time."""
     fact, dim = as_of_fact_and_history(spark, source_dir)
+    return annual_report(fact, dim, date_dimension(spark, CALENDAR_START, CALENDAR_END))
+
+
+def version_deliveries(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per address version with orders: count, mean delivery days, and the previous version's mean."""
     per_version = fact.groupBy("customer_sk").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg("delivery_actual_days").alias("avg_delivery_days")
     )
@@ -192,6 +196,12 @@ def delivery_by_address_version(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def delivery_by_address_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delivery days per address version next to the previous version's mean."""
+    fact, dim = as_of_fact_and_history(spark, source_dir)
+    return version_deliveries(fact, dim)
+
+
 def weekend_purchase_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders placed at weekends per calendar year and quarter."""
     orders = valid_orders(read_source(spark, source_dir, "order_feed")).select(

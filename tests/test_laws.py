@@ -15,7 +15,7 @@ from starloom.sources.tables import SOURCE_TABLES, read_source
 
 
 def keyed(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda t: [(x is None, str(x)) for x in t])
 
 
 def test_as_of_fact_keeps_every_order_once(spark, sf0001):
@@ -187,3 +187,58 @@ def test_sales_fact_matches_sql_and_as_of_keys(spark, sf0001):
     as_of = facts.fulfillment_fact_as_of(spark, sf0001).select("order_id", F.col("customer_sk").alias("f_sk"))
     linked = sales.join(as_of, "order_id")
     assert linked.count() > 0 and linked.where(F.col("customer_sk") != F.col("f_sk")).count() == 0
+
+
+def test_a_later_move_leaves_earlier_years_alone(spark, sf0001):
+    from starloom.operators.calendar import date_dimension
+
+    orders = read_source(spark, sf0001, "order_feed")
+    feed = read_source(spark, sf0001, "customer_feed")
+    calendar = date_dimension(spark, facts.CALENDAR_START, facts.CALENDAR_END)
+
+    def report(customer_rows):
+        dim = customers.replay_history(customer_rows)
+        fact, _ = facts.fulfillment_fact(orders, customer_rows, dim, as_of=True)
+        return delivery.annual_report(fact, dim, calendar)
+
+    # A made-up re-extract of one person, at a new address, after every other extract.
+    mover = feed.orderBy("customer_unique_id").limit(1).select(
+        F.lit("f" * 32).alias("customer_id"),
+        "customer_unique_id",
+        F.lit("99999").alias("customer_zip_code_prefix"),
+        F.lit("nowhere").alias("customer_city"),
+        F.lit("ZZ").alias("customer_state"),
+        F.lit("2019-06-01 03:00:00").cast("timestamp_ntz").alias("extracted_at"),
+    )
+    before = report(feed)
+    after = report(feed.unionByName(mover))
+    cols = ["year_actual", "customer_state", "n_orders", "avg_delivery_days"]
+    assert keyed(before, cols) == keyed(after, cols)
+    dim_after = customers.replay_history(feed.unionByName(mover))
+    assert dim_after.where(F.col("customer_state") == "ZZ").count() == 1
+
+
+def test_version_deliveries_match_brute_force(spark, sf0001):
+    fact = facts.fulfillment_fact_as_of(spark, sf0001)
+    dim = customers.history_dimension(spark, sf0001)
+    days = defaultdict(list)
+    for r in fact.collect():
+        days[r.customer_sk].append(r.delivery_actual_days)
+    versions = defaultdict(list)
+    for r in dim.collect():
+        versions[r.customer_unique_id].append(r)
+    expected = []
+    for person, vs in versions.items():
+        vs.sort(key=lambda r: (r.effective_date, r.customer_sk))
+        prev = None
+        for v in vs:
+            d = days.get(v.customer_sk, [])
+            mean = sum(d) / len(d) if d else None
+            if d:
+                expected.append((v.customer_sk, person, v.customer_city, v.customer_state, len(d), mean, prev))
+            prev = mean
+    got = sorted(tuple(r) for r in delivery.version_deliveries(fact, dim).collect())
+    assert len(got) == len(expected)
+    for a, b in zip(got, sorted(expected, key=lambda t: t[0])):
+        assert a[:5] == b[:5]
+        assert math.isclose(a[5], b[5]) and ((a[6] is None and b[6] is None) or math.isclose(a[6], b[6]))
