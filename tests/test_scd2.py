@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import empty_dimension, scd2_fold, scd2_merge, scd2_replay
 from starloom.plans.customers import CUSTOMER_DIM, replay_history, with_daily_batches
-from tests import scd2_reference as ref
+from tests import scd2_by_hand as ref
 
 T1 = dt.datetime(2018, 1, 1)
 T2 = dt.datetime(2018, 6, 1)
@@ -97,7 +97,7 @@ def test_stale_batch_is_rejected(spark):
         scd2_merge(dim, feed(spark, [("c1", "k", "1", "B", "X")]), CUSTOMER_DIM, T1)
 
 
-def _reference_rows(pdf, **opts):
+def _by_hand_rows(pdf, **opts):
     records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
     for r in records:
         r["extracted_at"] = r["extracted_at"].to_pydatetime()
@@ -110,19 +110,19 @@ def _reference_rows(pdf, **opts):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_replay_equals_batch_by_batch_reference(spark, data_dir, dataset):
+def test_replay_equals_batch_by_batch_statement(spark, data_dir, dataset):
     raw = spark.read.parquet(os.path.join(data_dir, dataset, "customer_feed.parquet"))
     got = as_rows(replay_history(raw))
-    assert got == _reference_rows(raw.toPandas())
+    assert got == _by_hand_rows(raw.toPandas())
 
 
-def test_strict_replay_equals_reference(spark, sf0001):
+def test_strict_replay_equals_batch_by_batch_statement(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
     staged = with_daily_batches(raw)
     got = as_rows(
         scd2_replay(empty_dimension(spark, CUSTOMER_DIM), staged, CUSTOMER_DIM, null_safe=True, dedupe_first=True)
     )
-    assert got == _reference_rows(raw.toPandas(), null_safe=True, dedupe_first=True)
+    assert got == _by_hand_rows(raw.toPandas(), null_safe=True, dedupe_first=True)
 
 
 def test_replay_equals_fold_of_merges(spark, sf0001):
