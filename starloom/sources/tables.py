@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,14 +64,17 @@ def snapshot_sources(
 ) -> DataFrame:
     """Copy each source table verbatim to ``<staging_dir>/stg_<name>``, replacing old copies.
 
-    Returns one row per staged table with the source row count, counted
-    while the copy is written so each source is read once.
+    The copies are independent, so they run as concurrent Spark jobs; each
+    source row count is taken while its copy is written, so every source is
+    read once.  Returns one row per staged table.
     """
-    rows = []
-    for name in tables:
+
+    def copy(name: str) -> tuple[str, int]:
         src = read_source(spark, source_dir, name)
-        n = write_counted(src, f"{staging_dir.rstrip('/')}/stg_{name}")
-        rows.append((f"stg_{name}", n))
+        return f"stg_{name}", write_counted(src, f"{staging_dir.rstrip('/')}/stg_{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(copy, tables))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
