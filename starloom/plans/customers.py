@@ -411,3 +411,16 @@ def city_variants(customer_feed: DataFrame) -> DataFrame:
 def city_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer city names that differ only in case, accents or blanks."""
     return city_variants(read_source(spark, source_dir, "customer_feed"))
+
+
+CITY_NAME_VARIANTS_SQL = r"""
+WITH s AS (
+  SELECT customer_city AS c, count(*) AS n FROM customer_feed
+  WHERE customer_city IS NOT NULL GROUP BY customer_city
+), m AS (
+  SELECT *, regexp_replace(regexp_replace(lower(strip_accents(c)), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS nc
+  FROM s
+)
+SELECT nc AS normal_city, count(*) AS n_variants, sum(n) AS n_rows, arg_min(c, (-n, c)) AS canonical
+FROM m GROUP BY nc HAVING count(*) > 1
+"""

@@ -464,3 +464,14 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name, df in tables.items()
     )
+
+
+# On clean extracts only purchase dates outside the calendar break a foreign key.
+FOREIGN_KEY_CHECK_SQL = f"""
+WITH f AS ({FULFILLMENT_FACT_BUILD_SQL})
+SELECT 'fact_fulfillment.order_purchase_date' AS constraint,
+       CAST(order_purchase_date AS VARCHAR) AS key_value, count(*) AS n_rows
+FROM f
+WHERE order_purchase_date < DATE '2016-01-01' OR order_purchase_date > DATE '2019-12-31'
+GROUP BY order_purchase_date
+"""

@@ -28,12 +28,14 @@ from starloom.operators.audits import foreign_key_violations, primary_key_violat
 from starloom.operators.scd2 import empty_dimension
 from starloom.plans.customers import (
     CUSTOMER_DIM,
+    CUSTOMER_SCD2_MERGE_SQL,
     HISTORY_CUTOFF_TS,
     INITIAL_LOAD_TS,
     merge_snapshot,
     previous_dimension,
 )
 from starloom.plans.facts import fulfillment_fact
+from starloom.plans.sqltext import STAGED_CUSTOMERS_CTE, ts
 from starloom.session import scratch_path
 from starloom.sources.tables import (
     STAGED_TABLES,
@@ -215,3 +217,28 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh of a warehouse first loaded before the cutoff, at the standard batch time."""
     warehouse_dir = new_warehouse(spark, source_dir)
     return refresh(spark, source_dir, warehouse_dir, INITIAL_LOAD_TS)
+
+
+def _refresh_sql() -> str:
+    return f"""
+WITH merged AS ({CUSTOMER_SCD2_MERGE_SQL}),
+latest_orders AS (
+  SELECT * FROM order_feed
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
+), {STAGED_CUSTOMERS_CTE.strip()},
+v AS (
+  SELECT o.order_id, c.customer_unique_id,
+         {ts('o.order_purchase_timestamp')} AS p, {ts('o.order_delivered_customer_date')} AS d
+  FROM latest_orders o JOIN customers_v c USING (customer_id)
+  WHERE o.order_delivered_customer_date IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY v.order_id) AS BIGINT) AS fulfillment_pk, v.order_id, m.customer_sk,
+       CAST(v.p AS DATE) AS order_purchase_date, v.p AS shipping_limit_date, v.d AS order_delivered_customer_date,
+       CAST(date_sub('day', v.p, v.d) AS INTEGER) AS delivery_actual_days
+FROM v JOIN merged m ON m.customer_unique_id = v.customer_unique_id AND m.is_current
+WHERE v.p IS NOT NULL AND v.d IS NOT NULL
+"""
+
+
+# The refreshed fact: the rebuilt delivery fact keyed to the merged dimension's current rows.
+WAREHOUSE_REFRESH_SQL = _refresh_sql()

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starloom.plans import buyers, catalog, customers, delivery, facts, geo, sales, staging
+from starloom.plans import buyers, catalog, customers, delivery, facts, geo, refresh, sales, staging
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -47,6 +47,9 @@ CASES = [
     ("rfm_segments", buyers.rfm_segments, buyers.RFM_SEGMENTS_SQL, False),
     ("zip_centroids", geo.zip_centroids, geo.ZIP_CENTROIDS_SQL, False),
     ("customer_seller_distance", geo.customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL, False),
+    ("warehouse_refresh", refresh.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL, False),
+    ("foreign_key_check", facts.foreign_key_check, facts.FOREIGN_KEY_CHECK_SQL, False),
+    ("city_name_variants", customers.city_name_variants, customers.CITY_NAME_VARIANTS_SQL, False),
 ]
 
 
