@@ -26,6 +26,7 @@ from starloom.plans.geo import centroids
 from starloom.plans.sales import typed_lines
 from starloom.functions.timestamps import parse_timestamp
 from starloom.plans.staging import staged_customers, staged_orders
+from starloom.session import materialize
 from starloom.sources.tables import read_source
 
 # Orders purchased before this instant train the models; later ones are scored.
@@ -68,7 +69,7 @@ def delivery_days_model(
     prediction under absolute error.  Medians come from mergeable quantile
     sketches, so training is one aggregation however large the history.
     """
-    frame = delivery_training_frame(spark, source_dir)
+    frame = materialize(delivery_training_frame(spark, source_dir))
     train = frame.where(F.col("purchase_ts") < ntz(TRAINING_CUTOFF))
     score = frame.where(F.col("purchase_ts") >= ntz(TRAINING_CUTOFF))
     median = F.percentile_approx("label", 0.5, 10_000)
@@ -124,7 +125,7 @@ def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
     A logistic regression on lateness against the promised date and the
     length of the wait, the delivery facts that move review scores.
     """
-    frame = _fill_numeric(review_training_frame(spark, source_dir), REVIEW_FEATURES)
+    frame = materialize(_fill_numeric(review_training_frame(spark, source_dir), REVIEW_FEATURES))
     train = frame.where(F.col("purchase_ts") < ntz(TRAINING_CUTOFF))
     score = frame.where(F.col("purchase_ts") >= ntz(TRAINING_CUTOFF))
     pipeline = Pipeline(
@@ -164,12 +165,12 @@ def customer_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
         .withColumn("recency_days", whole_days_between("last_ts", ntz(RFM_AS_OF)).cast("double"))
     )
     cents = centroids(read_source(spark, source_dir, "zip_geolocation")).select("zip_prefix", "lat", "lng")
-    persons = _fill_numeric(per_person.join(cents, "zip_prefix", "left"), PERSON_FEATURES)
+    persons = materialize(_fill_numeric(per_person.join(cents, "zip_prefix", "left"), PERSON_FEATURES))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PERSON_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment", maxIter=50),
+            KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment", maxIter=20),
         ]
     )
     model = pipeline.fit(persons)
