@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.common import documents
 from starloom.llm.exact import exact_copies
 from starloom.llm.mixing import mixture_plan
 from starloom.llm.outliers import judge_quality
 from starloom.llm.packing import pack_documents
+from starloom.llm.passages import remove_passages
+from starloom.llm.repeats import remove_repeats
+from starloom.llm.scoring import score_documents
 from starloom.llm.shards import shard_documents
+from starloom.llm.similar import similar_groups
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.tokens import tokenizer_path
 
@@ -42,3 +47,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document, of 16 and after one more is added."""
     return shard_documents(documents(spark, folder), 16)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model and word-count probability of each document."""
+    return score_documents(documents(spark, folder), tokenizer_path("piece_bpe_32k.model"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that earlier documents hold."""
+    cleaned = remove_passages(documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without long strings that the corpus held before."""
+    cleaned = remove_repeats(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return similar_groups(documents(spark, folder), words=3, percent=90)

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space.
@@ -71,3 +72,18 @@ def piece_memory(tokenizer: Broadcast[str], use: str, value: Callable[[list[int]
     if key not in _memories:
         _memories[key] = PieceMemory(tokenizer.value, value)
     return _memories[key]
+
+
+def subword_pieces(path: str, longest: int) -> list[bytes]:
+    """The pieces of a SentencePiece vocabulary, A-Z in lower case, a blank marking a word's start.
+
+    Control tokens and pieces of more than ``longest`` bytes are left out; all single bytes are added.
+    """
+    vocabulary = SentencePieceProcessor(model_file=path)
+    plain = [
+        i
+        for i in range(vocabulary.get_piece_size())
+        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))
+    ]
+    pieces = {vocabulary.id_to_piece(i).replace("\u2581", " ").encode().lower() for i in plain}
+    return sorted({x for x in pieces if len(x) <= longest and b" " not in x[1:]} | {bytes([i]) for i in range(256)})
