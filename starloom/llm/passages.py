@@ -21,7 +21,7 @@ from starloom.llm.windows import (
     earlier_windows,
     gathered,
     group_starts,
-    merged,
+    to_documents,
     window_hashes,
 )
 
@@ -72,11 +72,12 @@ def shared_anchors(texts: DataFrame, anchor: int, buckets: int) -> DataFrame:
         group = np.cumsum(group_starts(key)) - 1
         several = (np.bincount(group, group_starts(key, doc)) > 1) | (np.bincount(group, known) > 0)
         hit = several[group] & (known == 0) if len(key) else np.zeros(0, bool)
-        yield by_document(np.concatenate([found_doc, doc[hit]]), places=np.concatenate([found_start, start[hit]]))
+        yield to_documents(np.concatenate([found_doc, doc[hit]]), buckets, places=np.concatenate([found_start, start[hit]]))
 
     elements = "key array<long>, doc array<long>, start array<int>, known array<int>"
     moved = texts.mapInArrow(send, f"bucket int, {elements}, found_doc array<long>, found_start array<int>")
-    return merged(moved.repartition("bucket").mapInArrow(receive, "doc long, places array<int>"), "places")
+    found = moved.repartition("bucket").mapInArrow(receive, "bucket int, doc array<long>, places array<int>")
+    return by_document(found, "places")
 
 
 def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -20,7 +20,7 @@ from starloom.llm.windows import (
     earlier_windows,
     gathered,
     group_starts,
-    merged,
+    to_documents,
     window_hashes,
 )
 
@@ -127,8 +127,9 @@ def sorted_stretches(texts: DataFrame, window: int, buckets: int) -> DataFrame:
         group = np.cumsum(group_starts(key)) - 1
         several = ((np.bincount(group, new_string) > 1) | (np.bincount(group, known) > 0))[group] if len(key) else new_string
         hit = (several | ~new_string) & (known == 0)
-        yield by_document(
+        yield to_documents(
             np.concatenate([found_doc, doc[hit]]),
+            buckets,
             start=np.concatenate([found_start, start[hit]]),
             end=np.concatenate([found_end, end[hit]]),
             part=np.concatenate([found_part, new_string[hit].astype(np.int32)]),
@@ -137,8 +138,8 @@ def sorted_stretches(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     elements = "key array<long>, string array<long>, doc array<long>, start array<int>, end array<int>, known array<int>"
     known = "found_doc array<long>, found_start array<int>, found_end array<int>, found_part array<int>"
     moved = texts.mapInArrow(send, f"bucket int, {elements}, {known}")
-    told = moved.repartition("bucket").mapInArrow(receive, "doc long, start array<int>, end array<int>, part array<int>")
-    return merged(told, "start", "end", "part")
+    spans = "bucket int, doc array<long>, start array<int>, end array<int>, part array<int>"
+    return by_document(moved.repartition("bucket").mapInArrow(receive, spans), "start", "end", "part")
 
 
 def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 OTHER_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -72,7 +71,7 @@ def dealt(keys: np.ndarray, buckets: int, sent: Mapping[str, np.ndarray], found:
     offsets = pa.array(np.append(first, len(order)).astype(np.int32))
     columns = [pa.array(names)]
     columns += [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in sent.values()]
-    size = len(next(iter(found.values())))
+    size = len(next(iter(found.values()), ()))
     shares = pa.array(np.linspace(0, size, len(names) + 1).astype(np.int32))
     columns += [pa.ListArray.from_arrays(shares, pa.array(x)) for x in found.values()]
     return pa.RecordBatch.from_arrays(columns, ["bucket", *sent, *(f"found_{x}" for x in found)])
@@ -95,18 +94,24 @@ def group_starts(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def by_document(doc: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row a document with the arrays of its rows."""
-    order = np.argsort(doc, kind="stable")
-    ids, first = np.unique(doc[order], return_index=True)
-    offsets = pa.array(np.append(first, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int32))) for x in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), *lists], ["doc", *columns])
+def to_documents(doc: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """What a partition found, one row for each bucket of documents."""
+    sent = {"doc": doc.astype(np.int64)} | {name: x.astype(np.int32) for name, x in columns.items()}
+    return dealt(doc.astype(np.uint64) * STEP, buckets, sent, {})
+
+
+def by_document(found: DataFrame, *names: str) -> DataFrame:
+    """One row for each document, with arrays of what all partitions found in it."""
 
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc, *columns = gathered(batches, ["doc", *names])
+        order = np.argsort(doc, kind="stable")
+        first = np.flatnonzero(group_starts(doc[order]))
+        offsets = pa.array(np.append(first, len(order)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int32))) for x in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[order][first].astype(np.int64)), *lists], ["doc", *names])
 
-def merged(rows: DataFrame, *names: str) -> DataFrame:
-    """One row for each document from rows of several partitions."""
-    return rows.groupBy("doc").agg(*[F.flatten(F.collect_list(x)).alias(x) for x in names])
+    return found.repartition("bucket").mapInArrow(group, "doc long" + "".join(f", {x} array<int>" for x in names))
 
 
 def earlier_windows(windows: DataFrame, buckets: int, within: bool) -> DataFrame:
@@ -142,11 +147,12 @@ def earlier_windows(windows: DataFrame, buckets: int, within: bool) -> DataFrame
         key, proof, doc, start, found_doc, found_start = gathered(batches, names)
         order, repeated = later(key, proof, doc, start)
         hit = order[repeated]
-        yield by_document(np.concatenate([found_doc, doc[hit]]), starts=np.concatenate([found_start, start[hit]]))
+        yield to_documents(np.concatenate([found_doc, doc[hit]]), buckets, starts=np.concatenate([found_start, start[hit]]))
 
     elements = "key array<long>, proof array<int>, doc array<long>, start array<int>"
     moved = windows.mapInArrow(send, f"bucket int, {elements}, found_doc array<long>, found_start array<int>")
-    return merged(moved.repartition("bucket").mapInArrow(receive, "doc long, starts array<int>"), "starts")
+    found = moved.repartition("bucket").mapInArrow(receive, "bucket int, doc array<long>, starts array<int>")
+    return by_document(found, "starts")
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
