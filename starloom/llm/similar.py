@@ -35,10 +35,10 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """About how many documents hold the n-grams of each cell, counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(CELLS, np.int64)
+        hashes, counts = WordHashes(), np.zeros(CELLS, np.int32)
         for batch in batches:
             found = [cells(shingles(hashes.of(text.lower().split()), words)) for text in batch["text"].to_pylist()]
-            counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=CELLS)
+            counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=CELLS).astype(np.int32)
         offsets = pa.array(np.arange(0, CELLS + 1, CELLS // BLOCKS, np.int32))
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(counts))], ["block", "counts"])
 
@@ -46,12 +46,12 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + counts.values.to_numpy()
+                sums[block] = sums.get(block, 0) + counts.values.to_numpy().astype(np.int64)
         yield pa.RecordBatch.from_pydict({"block": pa.array(sums, pa.int32()), "counts": pa.array(sums.values(), pa.list_(pa.int64()))})
 
-    schema = "block int, counts array<long>"
     total = np.zeros((BLOCKS, CELLS // BLOCKS), np.int32)
-    for block, counts in texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+    own = texts.select("text").mapInArrow(count, "block int, counts array<int>").repartition("block")
+    for block, counts in own.mapInArrow(add, "block int, counts array<long>").collect():
         total[block] = np.minimum(counts, np.iinfo(np.int32).max)
     return total.ravel()
 
@@ -149,12 +149,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     signed = stored(signatures(texts, words, percent), "signatures")
     sets = signed.filter("n > 0 AND id IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"))
     chosen = signed.join(sets, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
-    entries = stored(
-        chosen.select("id", "n", "matches", F.posexplode("prefix").alias("place", "gram")), "prefixes"
-    )
-    origin = F.min(F.struct("place", "id", "n")).alias("first")
-    lists = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), origin).filter("members > 1").drop("members")
-    shared = stored(entries.join(lists, "gram"), "shared")
+    entries = stored(chosen.select("id", F.posexplode("prefix").alias("place", "gram")), "prefixes")
+    several = entries.groupBy("gram").count().filter("count > 1").select("gram")
+    met = entries.join(several, "gram").join(chosen.select("id", "n", "matches"), "id")
+    members = stored(met, "members")
+    origins = members.groupBy("gram").agg(F.min(F.struct("place", "id", "n")).alias("first"))
+    shared = stored(members.join(origins, "gram"), "shared")
 
     involved = shared.select("id").distinct()
     whole = stored(shingle_sets(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
