@@ -61,7 +61,7 @@ def score_1_to_5(c: Column | str) -> Column:
 def zip5(c: Column | str) -> Column:
     """Zip prefix text with a lost leading zero restored (four digits become five)."""
     v = _col(c)
-    return F.when(v.rlike(r"^[0-9]{4}$"), F.concat(F.lit("0"), v)).otherwise(v)
+    return F.when(v.rlike(r"^[0-9]{4}\z"), F.concat(F.lit("0"), v)).otherwise(v)
 
 
 def _normal_city_one(s: str | None) -> str | None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted layout of timestamp text: 'YYYY-MM-DD HH:MM:SS'.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -42,14 +42,22 @@ def is_malformed_timestamp(text: Column | str) -> Column:
     return t.isNotNull() & parse_timestamp(t).isNull()
 
 
+def _elapsed(start: Column | str, end: Column | str) -> Column:
+    """The interval from start to end on the wall clock, whatever the session time zone."""
+    return _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Complete 24-hour periods from start to end, truncated toward zero (may be negative)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+    return F.extract(F.lit("DAY"), _elapsed(start, end)).cast("int")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from start to end (negative when end precedes start)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_HOUR)
+    elapsed = _elapsed(start, end)
+    day, hour, minute = (F.extract(F.lit(part), elapsed).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+    micros = (F.extract(F.lit("SECOND"), elapsed) * 1_000_000).cast("long")
+    return (((day * 24 + hour) * 60 + minute) * 60_000_000 + micros) / F.lit(MICROS_PER_HOUR)
 
 
 def month_start(ts: Column | str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,8 +110,8 @@ def review_training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id",
         "purchase_ts",
         F.coalesce((F.col("delivered_ts") >= F.col("estimated_ts")).cast("double"), F.lit(0.0)).alias("is_late"),
-        F.least(F.greatest(F.coalesce(late, F.lit(-10.0)), F.lit(-10.0)), F.lit(15.0)).alias("late_days"),
-        F.least(days, F.lit(40.0)).alias("delivery_days"),
+        late.alias("late_days"),
+        days.alias("delivery_days"),
         (days >= 20).cast("double").alias("long_wait"),
         F.coalesce(days / F.greatest(promised, F.lit(1.0)), F.lit(1.0)).alias("wait_ratio"),
         "label",
@@ -135,12 +134,15 @@ def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    return model.transform(score).select(
-        "order_id", vector_to_array("probability")[1].alias("p_low")
-    )
+    # A plain expression of the fitted weights: nothing but numbers goes to the executors.
+    fitted = model.stages[-1]
+    logit = F.lit(float(fitted.intercept))
+    for name, weight in zip(REVIEW_FEATURES, fitted.coefficients.toArray(), strict=True):
+        logit = logit + F.lit(float(weight)) * F.col(name)
+    return score.select("order_id", (1 / (1 + F.exp(-logit))).alias("p_low"))
 
 
-PERSON_FEATURES = ["recency_days", "frequency", "monetary", "lat", "lng"]
+PERSON_FEATURES = ["recency_days", "frequency", "monetary", "lat", "lng", "located"]
 
 
 def customer_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
@@ -165,7 +167,11 @@ def customer_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
         .withColumn("recency_days", whole_days_between("last_ts", ntz(RFM_AS_OF)).cast("double"))
     )
     cents = centroids(read_source(spark, source_dir, "zip_geolocation")).select("zip_prefix", "lat", "lng")
-    persons = materialize(_fill_numeric(per_person.join(cents, "zip_prefix", "left"), PERSON_FEATURES))
+    placed = per_person.join(cents, "zip_prefix", "left").withColumn("located", F.col("lat").isNotNull().cast("double"))
+    # Persons without a known location stand at the mean one, and are told apart by a flag.
+    mean = placed.agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).first()
+    filled = placed.fillna({"lat": mean.lat or 0.0, "lng": mean.lng or 0.0})
+    persons = materialize(_fill_numeric(filled, PERSON_FEATURES))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PERSON_FEATURES, outputCol="raw"),
@@ -180,6 +186,6 @@ def customer_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
         "monetary",
-        "lat",
-        "lng",
+        F.when(F.col("located") == 1, F.col("lat")).alias("lat"),
+        F.when(F.col("located") == 1, F.col("lng")).alias("lng"),
     )

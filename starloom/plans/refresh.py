@@ -40,6 +40,7 @@ from starloom.session import scratch_path
 from starloom.sources.tables import (
     STAGED_TABLES,
     read_if_exists,
+    write_counted,
     read_source,
     snapshot_sources,
     union_all,
@@ -88,6 +89,12 @@ def published_run(spark: SparkSession, warehouse_dir: str) -> Row | None:
     return log.orderBy(F.col("published_seq").desc()).first()
 
 
+def was_published(spark: SparkSession, warehouse_dir: str, run_id: str) -> bool:
+    """Whether a run was ever published, also before later ones."""
+    log = read_if_exists(spark, f"{warehouse_dir}/_published")
+    return log is not None and not log.where(F.col("run_id") == run_id).isEmpty()
+
+
 def _publish(spark: SparkSession, warehouse_dir: str, run_id: str, dim_path: str, fact_path: str) -> None:
     current = published_run(spark, warehouse_dir)
     seq = (current.published_seq + 1) if current is not None else 1
@@ -146,7 +153,9 @@ def refresh(
     against the merged dimension's current rows, check keys, publish.
     ``until`` stops after the named step, leaving the published warehouse
     untouched; calling again with the same arguments finishes the run.
-    Raises RefreshCheckFailed, publishing nothing, when a key check fails.
+    A run that was published before, even if others followed, changes nothing.
+    Raises RefreshCheckFailed, publishing nothing, when a key check fails; all
+    violations are then in the run's ``violations`` table.
     """
     if _overlaps(source_dir, warehouse_dir):
         raise ValueError("the warehouse folder must not be, contain or lie inside the source folder")
@@ -155,7 +164,7 @@ def refresh(
     run_id = run_id_of(batch_ts)
     run_dir = f"{warehouse_dir}/runs/{run_id}"
     current = published_run(spark, warehouse_dir)
-    if current is not None and current.run_id == run_id:
+    if was_published(spark, warehouse_dir, run_id):
         return spark.read.parquet(current.fact_path)
     done = completed_steps(spark, warehouse_dir, run_id)
 
@@ -188,9 +197,9 @@ def refresh(
         return None
     fact = spark.read.parquet(f"{run_dir}/fact_fulfillment")
 
-    violations = key_violations(dim, fact).limit(20).collect()
+    violations = write_counted(key_violations(dim, fact), f"{run_dir}/violations")
     if violations:
-        raise RefreshCheckFailed(f"key checks failed: {violations}")
+        raise RefreshCheckFailed(f"{violations} keys failed their checks: see {run_dir}/violations")
     _publish(spark, warehouse_dir, run_id, f"{run_dir}/dim_customers", f"{run_dir}/fact_fulfillment")
     return spark.read.parquet(f"{run_dir}/fact_fulfillment")
 

@@ -57,7 +57,9 @@ def ingest_manifest(
         try:
             df = scan_text_csv(spark, path, (multi_line or {}).get(file_name, True))
             columns = df.columns
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             report.append((table, "missing", None))
             continue
         if not columns:

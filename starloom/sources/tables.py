@@ -42,11 +42,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was ever written there."""
+    """The Parquet table at ``path``, or None when there is no such path.
+
+    A table that exists but cannot be read raises: it must not pass for an empty one.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:

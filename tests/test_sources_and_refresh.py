@@ -22,7 +22,7 @@ from starloom.plans.refresh import (
 from starloom.functions.text import NULL_TOKENS
 from starloom.sources.csv import ingest_manifest, scan_text_csv
 from starloom.sources.database import HEX_BOUNDARIES, extract_in_ranges, range_predicates
-from starloom.sources.tables import read_source
+from starloom.sources.tables import read_if_exists, read_source
 
 # A made-up review extract with awkward but legal CSV: a quoted comma, a
 # doubled quote, a quoted line break, a blank line, a short record, NA
@@ -146,3 +146,24 @@ def test_stale_refresh_is_rejected(spark, sf0001):
     warehouse = new_warehouse(spark, sf0001)
     with pytest.raises(ValueError):
         refresh(spark, sf0001, warehouse, dt.datetime(2017, 1, 1))
+
+
+def test_restarting_an_older_run_keeps_what_followed(spark, sf0001):
+    warehouse = new_warehouse(spark, sf0001)
+    later = customers.INITIAL_LOAD_TS + dt.timedelta(days=30)
+    refresh(spark, sf0001, warehouse, customers.INITIAL_LOAD_TS)
+    refresh(spark, sf0001, warehouse, later)
+    newest = published_run(spark, warehouse)
+    fact = refresh(spark, sf0001, warehouse, customers.INITIAL_LOAD_TS)
+    assert published_run(spark, warehouse) == newest
+    assert fact.count() == spark.read.parquet(newest.fact_path).count()
+
+
+def test_unreadable_table_is_not_a_missing_one(spark, scratch):
+    assert read_if_exists(spark, os.path.join(scratch, "nothing")) is None
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("no table")
+    with pytest.raises(Exception, match=".+"):
+        read_if_exists(spark, broken)
