@@ -20,6 +20,8 @@ BLOCKS = 64
 # against reading an entry of an n-gram's list.
 MOST_MATCHES = 8
 CHECK_COST = 20.0
+# Up to so many ids (some 30 MB) go to every task to pick out their texts; for more, texts are shuffled.
+FEW_IDS = 500_000
 
 
 def shingles(values: np.ndarray, words: int) -> np.ndarray:
@@ -108,8 +110,12 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(collect, "id long, grams array<long>")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Only texts that occur in a pair are read again."""
+    pairs = stored(pairs, "candidates")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
+    involved = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+    sets = stored(shingle_sets(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -156,15 +162,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     origins = members.groupBy("gram").agg(F.min(F.struct("place", "id", "n")).alias("first"))
     shared = stored(members.join(origins, "gram"), "shared")
 
-    involved = shared.select("id").distinct()
-    whole = stored(shingle_sets(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
     near_origin = (
         shared.withColumn("own", F.struct("place", "n"))
         .filter((F.col("id") != F.col("first.id")) & may_match(percent, "own", "first"))
         .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
         .distinct()
     )
-    links = stored(verified(near_origin, whole, percent), "links")
+    links = stored(verified(near_origin, texts, words, percent), "links")
     joined = connected(links)
 
     group = F.coalesce("component", "id")
@@ -193,7 +197,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .filter("possible AND common >= needed")
         .select("a", "b")
     )
-    final = connected(links.unionByName(verified(open_pairs, whole, percent)))
+    final = connected(links.unionByName(verified(open_pairs, texts, words, percent)))
     classes = sets.join(final, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return signed.join(classes, "same", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
