@@ -98,11 +98,11 @@ def _check_batch_time(dim: DataFrame, spec: Scd2Spec, earliest_batch: dt.datetim
 
 
 def _staged_summary(staged: DataFrame, spec: Scd2Spec, group: Sequence[str]) -> DataFrame:
-    """One row per group: the picked staged row and the range of each tracked value."""
+    """One row per group: the picked staged row, and the range of each tracked value and whether it has NULLs."""
     pick = F.min(F.struct(*[F.col(c) for c in spec.pick_fields])).alias("_pick")
     ranges = []
     for c in spec.tracked:
-        ranges += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
+        ranges += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.max(F.col(c).isNull()).alias(f"_null_{c}")]
     return staged.groupBy(*group).agg(pick, *ranges)
 
 
@@ -111,12 +111,12 @@ def _changed(cur: dict, spec: Scd2Spec, null_safe: bool, dedupe_first: bool) ->
     tests = []
     for c in spec.tracked:
         old = cur[c]
-        if dedupe_first or null_safe:
+        if dedupe_first:
             new = F.col(f"_pick.{c}")
-            if null_safe:
-                tests.append(~old.eqNullSafe(new))
-            else:
-                tests.append(old != new)
+            tests.append(~old.eqNullSafe(new) if null_safe else old != new)
+        elif null_safe:
+            same = old.eqNullSafe(F.col(f"_min_{c}")) & old.eqNullSafe(F.col(f"_max_{c}"))
+            tests.append(~same | (old.isNotNull() & F.col(f"_null_{c}")))
         else:
             tests.append((old != F.col(f"_min_{c}")) | (old != F.col(f"_max_{c}")))
     cond = tests[0]
@@ -203,13 +203,16 @@ def _replay_partition(spec: Scd2Spec, null_safe: bool, dedupe_first: bool):
     def differs(cur: dict, row: dict) -> bool:
         for c in tracked:
             old = cur[c]
-            if dedupe_first or null_safe:
+            if dedupe_first:
                 new = row["_pick_" + c]
                 if null_safe:
                     if old != new:
                         return True
                 elif old is not None and new is not None and old != new:
                     return True
+            elif null_safe:
+                if old != row["_min_" + c] or old != row["_max_" + c] or (old is not None and row["_null_" + c]):
+                    return True
             elif old is not None:
                 lo, hi = row["_min_" + c], row["_max_" + c]
                 if (lo is not None and lo != old) or (hi is not None and hi != old):
@@ -296,7 +299,7 @@ def scd2_replay(
         F.lit(1).alias("_kind"),
         F.col(batch_col).cast("timestamp_ntz").alias("_batch"),
         *[F.col(f"_pick.{c}").alias(f"_pick_{c}") for c in spec.pick_fields],
-        *[F.col(f"_{m}_{c}") for c in spec.tracked for m in ("min", "max")],
+        *[F.col(f"_{m}_{c}") for c in spec.tracked for m in ("min", "max", "null")],
     )
     is_cur = F.coalesce(F.col(spec.current), F.lit(False))
     history = dim.where(~is_cur)

@@ -79,6 +79,15 @@ def test_conflicting_rows_reopen_same_address_every_run(spark):
     assert len(strict) == 1
 
 
+def test_null_safe_compares_every_staged_row(spark):
+    first = [("c1", "k", "01000", "A", "X")]
+    for other in ("B", None):
+        conflict = [("c1", "k", "01000", "A", "X"), ("c2", "k", "01000", other, "X")]
+        rows = load_then_merge(spark, first, conflict, null_safe=True)
+        assert [(r["customer_city"], r["is_current"]) for r in rows] == [("A", False), ("A", True)]
+    assert len(load_then_merge(spark, first, first, null_safe=True)) == 1
+
+
 def test_absent_key_stays_current_and_new_key_opens(spark):
     rows = load_then_merge(spark, [("c1", "k", "01000", "A", "X")], [("c9", "n", "09000", "Q", "Z")])
     assert [(r["customer_unique_id"], r["is_current"]) for r in rows] == [("k", True), ("n", True)]
@@ -116,13 +125,14 @@ def test_replay_equals_batch_by_batch_statement(spark, data_dir, dataset):
     assert got == _by_hand_rows(raw.toPandas())
 
 
-def test_strict_replay_equals_batch_by_batch_statement(spark, sf0001):
+@pytest.mark.parametrize("dedupe_first", [False, True])
+def test_strict_replay_equals_batch_by_batch_statement(spark, sf0001, dedupe_first):
     raw = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
     staged = with_daily_batches(raw)
     got = as_rows(
-        scd2_replay(empty_dimension(spark, CUSTOMER_DIM), staged, CUSTOMER_DIM, null_safe=True, dedupe_first=True)
+        scd2_replay(empty_dimension(spark, CUSTOMER_DIM), staged, CUSTOMER_DIM, null_safe=True, dedupe_first=dedupe_first)
     )
-    assert got == _by_hand_rows(raw.toPandas(), null_safe=True, dedupe_first=True)
+    assert got == _by_hand_rows(raw.toPandas(), null_safe=True, dedupe_first=dedupe_first)
 
 
 def test_replay_equals_fold_of_merges(spark, sf0001):
