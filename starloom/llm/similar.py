@@ -128,6 +128,20 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     )
 
 
+def sharing_enough(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose prefixes share as many n-grams as the less demanding of the two asks for."""
+    left, right = (
+        signed.select(F.col("id").alias(x), *[F.col(name).alias(f"{name}_{x}") for name in ("n", "matches", "prefix")]) for x in "ab"
+    )
+    matches = F.least("matches_a", "matches_b")
+
+    def head(x: str) -> Column:
+        size = F.col(f"n_{x}") - F.ceil(percent * F.col(f"n_{x}") / 100) + matches
+        return F.slice(f"prefix_{x}", F.lit(1), size.cast("int"))
+
+    return pairs.join(left, "a").join(right, "b").filter(F.size(F.array_intersect(head("a"), head("b"))) >= matches).select("a", "b")
+
+
 def may_match(percent: int, x: str, y: str) -> Column:
     """Whether two sets can be similar if the n-gram they share here is the first that they share."""
     n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -188,15 +202,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         shortest = F.col(f"{side}.n") - F.ceil(percent * F.col(f"{side}.n") / 100) + 1
         return F.greatest(F.col(f"{side}.place") - shortest + 2, F.lit(1))
 
-    open_pairs = (
+    # A pair that can be similar shows it at the first n-gram it shares, so it is found there alone.
+    met = (
         outside.join(others, "gram")
         .filter((F.col("x.group") != F.col("y_group")) & ((F.col("y_group") == F.col("main")) | (F.col("x.id") < F.col("y.id"))))
-        .filter((F.greatest(level("x"), level("y")) <= matches))
-        .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .agg(F.count_distinct("gram").alias("common"), F.max(may_match(percent, "x", "y")).alias("possible"), F.first(matches).alias("needed"))
-        .filter("possible AND common >= needed")
-        .select("a", "b")
+        .filter((F.greatest(level("x"), level("y")) <= matches) & may_match(percent, "x", "y"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
     )
+    open_pairs = sharing_enough(met, chosen, percent)
     final = connected(links.unionByName(verified(open_pairs, texts, words, percent)))
     classes = sets.join(final, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return signed.join(classes, "same", "left").select(
