@@ -6,14 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import stored, text_or_empty
 from starloom.llm.components import connected
-from starloom.llm.windows import OTHER_STEP, WordHashes, group_starts, window_hashes
+from starloom.llm.windows import WordHashes, window_hashes
 
-# Cells of the table that estimates how many documents hold an n-gram: 4 MB whatever the corpus.
+# Cells of the table that estimates how often an n-gram occurs: 4 MB whatever the corpus.
 CELLS = 1 << 20
 BLOCKS = 64
 # Most prefix n-grams that two documents may have to share, and what checking a pair costs
@@ -24,9 +25,19 @@ CHECK_COST = 20.0
 FEW_IDS = 500_000
 
 
-def shingles(values: np.ndarray, words: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``words`` words; a shorter text is one run."""
-    return np.unique(window_hashes(values, min(words, len(values)))) if len(values) else values
+def all_shingles(texts: list[bytes], words: int, hashes: WordHashes) -> list[np.ndarray]:
+    """Hashes of all runs of ``words`` words of each text, repeats included; a shorter text is one run.
+
+    The texts' words are hashed end to end, and runs that cross from one text to the next left out.
+    """
+    split = [text.lower().split() for text in texts]
+    values = hashes.of([word for part in split for word in part])
+    runs = window_hashes(values, words)
+    ends = np.cumsum([len(part) for part in split], dtype=np.int64).tolist()
+    return [
+        runs[end - len(part) : end - words + 1] if len(part) >= words else window_hashes(values[end - len(part) : end], len(part) or 1)
+        for part, end in zip(split, ends, strict=True)
+    ]
 
 
 def cells(hashes: np.ndarray) -> np.ndarray:
@@ -34,13 +45,14 @@ def cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """About how many documents hold the n-grams of each cell, counted over all documents."""
+    """About how often the n-grams of each cell occur, counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(CELLS, np.int32)
         for batch in batches:
-            found = [cells(shingles(hashes.of(text.lower().split()), words)) for text in batch["text"].to_pylist()]
-            counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=CELLS).astype(np.int32)
+            found = all_shingles(batch["text"].to_pylist(), words, hashes)
+            if found:
+                counts += np.bincount(cells(np.concatenate(found)), minlength=CELLS).astype(np.int32)
         offsets = pa.array(np.arange(0, CELLS + 1, CELLS // BLOCKS, np.int32))
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(counts))], ["block", "counts"])
 
@@ -67,7 +79,7 @@ def prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndar
     cheapest length is taken.
     """
     frequency = counts[cells(grams)]
-    order = np.lexsort((grams, frequency))
+    order = np.argsort(frequency, kind="stable")  # equally frequent ones stay in order of their hashes
     shortest = len(grams) - (percent * len(grams) + 99) // 100 + 1
     longest = min(len(grams), shortest + MOST_MATCHES - 1)
     read = np.cumsum(frequency[order[:longest]], dtype=np.float64)[shortest - 1 :]
@@ -83,12 +95,10 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             rows = []
-            for text in batch["text"].to_pylist():
-                grams = shingles(hashes.of(text.lower().split()), words)
+            for grams in map(np.unique, all_shingles(batch["text"].to_pylist(), words, hashes)):
                 if len(grams):
-                    one, two = (int(window_hashes(grams, len(grams), OTHER_STEP)[0]), int(window_hashes(grams, len(grams))[0]))
                     chosen, matches = prefix(grams, counts.value, percent)
-                    rows.append((len(grams), one.to_bytes(8) + two.to_bytes(8), chosen.view(np.int64), matches))
+                    rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()), chosen.view(np.int64), matches))
                 else:
                     rows.append((0, None, None, 0))
             types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32()]
@@ -104,7 +114,7 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(hashes.of(text.lower().split()), words).view(np.int64) for text in batch["text"].to_pylist()]
+            sets = [np.unique(grams).view(np.int64) for grams in all_shingles(batch["text"].to_pylist(), words, hashes)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
     return texts.select("id", "text").mapInArrow(collect, "id long, grams array<long>")
