@@ -1,12 +1,15 @@
 """Keep the Type 2 customer dimension current from the customer feed as a stream.
 
-Each daily extract arrives as new files in a folder.  Every micro-batch is
-applied to the stored dimension with the same rules as the batch replay
-(each extract date is its own batch, stamped at midnight), and the new
-dimension is written as a new version before the batch counts as done:
+Each daily extract arrives as one or more new files in a folder.  Every
+extract date is its own batch, stamped at midnight, with the same rules as the
+batch replay.  More files of the newest date may still come, so its rows wait
+beside the stored dimension until a later date shows that it is complete;
+readers see them applied.  A new version is written before a micro-batch counts
+as done:
 
-    <store>/versions/epoch=<n>   the dimension after micro-batch n
-    <store>/_log                 one row per written version
+    <store>/versions/epoch=<n>/dimension    the dimension after all complete dates
+    <store>/versions/epoch=<n>/newest_day   the rows of the newest date
+    <store>/_log                            one row per written version
 
 The stream's checkpoint records which files were consumed; the version log
 makes a re-delivered micro-batch (same epoch after a crash) a no-op, so no
@@ -35,13 +38,22 @@ CUSTOMER_FEED_SCHEMA = T.StructType(
 )
 
 
-def latest_version(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The newest written dimension version, or None before the first batch."""
+def _newest_state(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame] | None:
+    """The dimension after all complete days and the rows of the newest day, or None before the first batch."""
     log = read_if_exists(spark, f"{store_dir}/_log")
     if log is None:
         return None
-    newest = log.orderBy(F.col("epoch").desc()).first()
-    return spark.read.parquet(newest.path)
+    path = log.orderBy(F.col("epoch").desc()).first().path
+    return spark.read.parquet(f"{path}/dimension"), spark.read.parquet(f"{path}/newest_day")
+
+
+def latest_version(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The dimension after every row consumed so far, or None before the first batch."""
+    state = _newest_state(spark, store_dir)
+    if state is None:
+        return None
+    complete, newest_day = state
+    return scd2_replay(complete, with_daily_batches(newest_day), CUSTOMER_DIM)
 
 
 def _apply_micro_batch(store_dir: str):
@@ -50,16 +62,22 @@ def _apply_micro_batch(store_dir: str):
         log = read_if_exists(spark, f"{store_dir}/_log")
         if log is not None and log.where(F.col("epoch") == epoch_id).limit(1).count() > 0:
             return
-        rows = batch.select(*[f.name for f in CUSTOMER_FEED_SCHEMA.fields]).persist()
+        rows = batch.select(*[f.name for f in CUSTOMER_FEED_SCHEMA.fields])
+        complete = empty_dimension(spark, CUSTOMER_DIM)
+        state = _newest_state(spark, store_dir)
+        if state is not None:
+            complete, waiting = state
+            rows = rows.unionByName(waiting)
+        rows = rows.persist()
         try:
             if rows.isEmpty():
                 return
-            current = latest_version(spark, store_dir)
-            if current is None:
-                current = empty_dimension(spark, CUSTOMER_DIM)
-            merged = scd2_replay(current, with_daily_batches(rows), CUSTOMER_DIM)
+            day = F.to_date("extracted_at")
+            is_newest = day.eqNullSafe(F.lit(rows.agg(F.max(day)).first()[0]))
             path = f"{store_dir}/versions/epoch={epoch_id}"
-            merged.write.mode("overwrite").parquet(path)
+            merged = scd2_replay(complete, with_daily_batches(rows.where(~is_newest)), CUSTOMER_DIM)
+            merged.write.mode("overwrite").parquet(f"{path}/dimension")
+            rows.where(is_newest).write.mode("overwrite").parquet(f"{path}/newest_day")
         finally:
             rows.unpersist()
         spark.createDataFrame([Row(epoch=epoch_id, path=path)]).write.mode("append").parquet(
@@ -78,8 +96,8 @@ def run_customer_history_stream(
 ) -> DataFrame:
     """Consume every extract file now in ``feed_dir`` and return the resulting dimension.
 
-    With one file per daily extract, ``files_per_trigger=1`` gives one
-    micro-batch per day; a larger value catches up on a backlog faster and
+    Files should come in the order of their extract dates; a date may span
+    several.  A larger ``files_per_trigger`` catches up on a backlog faster and
     still applies each extract date as its own batch, in date order.
     """
     stream = (

@@ -25,19 +25,6 @@ ORDER_FEED_SCHEMA = T.StructType(
 )
 
 
-def _utc_instant(ts_ntz: F.Column) -> F.Column:
-    """The wall-clock TIMESTAMP_NTZ read as a UTC instant (event-time columns must be zoned)."""
-    return F.make_timestamp(
-        F.year(ts_ntz),
-        F.month(ts_ntz),
-        F.dayofmonth(ts_ntz),
-        F.hour(ts_ntz),
-        F.minute(ts_ntz),
-        F.second(ts_ntz),
-        F.lit("UTC"),
-    )
-
-
 def _order_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int) -> DataFrame:
     return (
         spark.readStream.schema(ORDER_FEED_SCHEMA)
@@ -96,49 +83,46 @@ def run_order_status_stream(
     return current_order_status(spark, changes_dir)
 
 
+def _append_first_arrivals(arrivals_dir: str):
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        first = F.min(F.struct("extracted_at", "purchase_day")).alias("first")
+        batch.groupBy("order_id").agg(first).select("order_id", "first.*").write.mode("append").parquet(arrivals_dir)
+
+    return append
+
+
 def run_daily_order_counts(
     spark: SparkSession,
     feed_dir: str,
-    changes_dir: str,
+    arrivals_dir: str,
     checkpoint_dir: str,
     lateness: str = "3 days",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Orders per purchase day from the feed as a stream, dropping rows that arrive too late.
 
-    Event time is the purchase instant.  Rows whose purchase lies further
-    behind the newest purchase seen than ``lateness`` are dropped, and each
-    order counts once (its first row within the lateness limit).  Each
-    micro-batch appends the days it updated; the newest count per day is
-    the result.
+    A row is too late if it was extracted more than ``lateness`` after its
+    purchase.  Rows extracted before their own purchase carry a wrong date and
+    are set aside too.  Both are decided by the row alone, so no other
+    row's date and no grouping of files into micro-batches changes the result.
+    Each order counts once, on the day that its first row in time names.
+    A re-delivered micro-batch appends rows that are there already.
     """
-    orders = (
+    arrivals = (
         _order_stream(spark, feed_dir, files_per_trigger)
-        .select("order_id", _utc_instant(parse_timestamp("order_purchase_timestamp")).alias("purchase_ts"))
-        .where(F.col("purchase_ts").isNotNull())
-        .withWatermark("purchase_ts", lateness)
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
-    counts = orders.groupBy(F.window("purchase_ts", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_orders")
-    ).select(
-        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias(
-            "purchase_day"
-        ),
-        "n_orders",
+        .withColumn("purchase", parse_timestamp("order_purchase_timestamp"))
+        .where(F.col("extracted_at").between(F.col("purchase"), F.col("purchase") + F.expr(f"INTERVAL {lateness}")))
+        .select("order_id", "extracted_at", F.to_date("purchase").alias("purchase_day"))
     )
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_append_changes(changes_dir))
+        arrivals.writeStream.foreachBatch(_append_first_arrivals(arrivals_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    changes = read_if_exists(spark, changes_dir)
-    if changes is None:
+    seen = read_if_exists(spark, arrivals_dir)
+    if seen is None:
         return spark.createDataFrame([], "purchase_day date, n_orders bigint")
-    return (
-        changes.groupBy("purchase_day")
-        .agg(F.max_by("n_orders", F.struct("_epoch", "n_orders")).alias("n_orders"))
-    )
+    first = seen.groupBy("order_id").agg(F.min(F.struct("extracted_at", "purchase_day")).alias("first"))
+    return first.groupBy(F.col("first.purchase_day").alias("purchase_day")).agg(F.count(F.lit(1)).alias("n_orders"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -81,25 +83,52 @@ def test_order_status_stream_equals_latest_rows(spark, sf0001):
     assert rows(got, expected.columns) == rows(expected, expected.columns)
 
 
-def test_daily_counts_drop_only_late_rows(spark, sf0001):
+def test_a_day_in_several_files_is_one_batch(spark, sf0001):
+    feed = read_source(spark, sf0001, "customer_feed")
+    feed = feed.where(F.to_date("extracted_at").isin(days_of(feed)[:6])).persist()
+    store = tempfile.mkdtemp(prefix="split-")
+    apply = _apply_micro_batch(store)
+    for epoch, day in enumerate(days_of(feed)):
+        part = feed.where(F.to_date("extracted_at") == F.lit(day))
+        odd = F.pmod(F.xxhash64("customer_id"), F.lit(2)) == 1
+        apply(part.where(odd), 2 * epoch)
+        apply(part.where(~odd), 2 * epoch + 1)
+    expected = replay_history(feed)
+    assert rows(latest_version(spark, store), expected.columns) == rows(expected, expected.columns)
+
+
+def test_daily_counts_do_not_depend_on_other_rows_or_on_batches(spark):
+    # Orders made up for the test: o2 claims a purchase in 2030, o4 arrives ten days late.
+    orders = [
+        ("o1", "2018-01-01 10:00:00", "2018-01-02"),
+        ("o2", "2030-01-01 10:00:00", "2018-01-03"),
+        ("o3", "2018-01-03 10:00:00", "2018-01-04"),
+        ("o4", "2017-12-26 10:00:00", "2018-01-05"),
+        ("o1", "2018-01-01 10:00:00", "2018-01-03"),
+        ("o5", "2018-01-05 10:00:00", "2018-01-06"),
+    ]
+    feed = spark.createDataFrame(orders, "order_id string, order_purchase_timestamp string, day string").select(
+        "order_id", "order_purchase_timestamp", F.col("day").cast("timestamp_ntz").alias("extracted_at")
+    )
+    base = tempfile.mkdtemp(prefix="counts-")
+    write_days(feed, f"{base}/feed", days_of(feed))
+    for files in (1, 2, 128):
+        got = run_daily_order_counts(spark, f"{base}/feed", f"{base}/a{files}", f"{base}/k{files}", files_per_trigger=files)
+        assert [(str(day), n) for day, n in rows(got, ["purchase_day", "n_orders"])] == [
+            ("2018-01-01", 1),
+            ("2018-01-03", 1),
+            ("2018-01-05", 1),
+        ]
+
+
+def test_daily_counts_equal_the_feed_within_the_limit(spark, sf0001):
     feed = read_source(spark, sf0001, "order_feed")
     base = tempfile.mkdtemp(prefix="counts-")
-    src = f"{base}/feed"
-    write_days(feed, src, days_of(feed))
-    generous = run_daily_order_counts(
-        spark, src, f"{base}/c1", f"{base}/k1", lateness="100000 days", files_per_trigger=40
-    )
-    brute = (
-        feed.select("order_id", parse_timestamp("order_purchase_timestamp").alias("p"))
-        .where(F.col("p").isNotNull())
-        .groupBy("order_id")
-        .agg(F.min("p").alias("p"))
-        .groupBy(F.to_date("p").alias("purchase_day"))
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
-    assert rows(generous, ["purchase_day", "n_orders"]) == rows(brute, ["purchase_day", "n_orders"])
-    strict = run_daily_order_counts(spark, src, f"{base}/c2", f"{base}/k2", lateness="1 day", files_per_trigger=40)
-    limit = {r.purchase_day: r.n_orders for r in brute.collect()}
-    got = {r.purchase_day: r.n_orders for r in strict.collect()}
-    assert all(n <= limit[d] for d, n in got.items())
-    assert sum(got.values()) < sum(limit.values())
+    write_days(feed, f"{base}/feed", days_of(feed))
+    got = run_daily_order_counts(spark, f"{base}/feed", f"{base}/a", f"{base}/k", files_per_trigger=100)
+    first: dict = {}
+    for order, seen, bought in feed.select("order_id", "extracted_at", parse_timestamp("order_purchase_timestamp")).collect():
+        if bought is not None and timedelta(0) <= seen - bought <= timedelta(days=3):
+            first[order] = min(first.get(order, (seen, bought.date())), (seen, bought.date()))
+    assert {day: n for day, n in rows(got, ["purchase_day", "n_orders"])} == Counter(day for _, day in first.values())
+    assert first
