@@ -17,8 +17,9 @@ FEATURES = {
 # Added to every variance: differences below its root are noise. It keeps the covariance of
 # small or constant groups regular.
 NOISE = 0.002
-# Share of each group that the estimates rest on, and steps to concentrate them.
-CORE = 0.75
+# Share of each group that the estimates rest on, and steps to concentrate them. At one half,
+# outliers do not shape the estimates while they are the minority of a group.
+CORE = 0.5
 STEPS = 3
 # Squared distance beyond which a document is an outlier: one in 200,000 of a normal distribution.
 CUTOFF = 30.0

@@ -166,6 +166,15 @@ def test_quality_rules_reject_symbol_noise(spark):
     assert {i for i, row in found.items() if not row.kept} == set(range(60, 68))
 
 
+def test_quality_rules_hold_where_two_fifths_are_noise(spark):
+    draw = random.Random(4)
+    # Invented prose; 40 of 100 texts have symbols strewn in.
+    texts = [" ".join(draw.choice(["sol", "luna", "mar", "tierra", "aire"]) + str(draw.randrange(90)) for _ in range(80)) for _ in range(100)]
+    rows = [(i, text.replace("a", "a%%##") if i < 40 else text, "es", "s") for i, text in enumerate(texts)]
+    found = by_id(outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {i for i, row in found.items() if not row.kept} == set(range(40))
+
+
 def test_lattice_sums_all_segmentations():
     lattice = Lattice([b" ", b"a", b"b", b"ab", b" a"], np.log([0.2, 0.3, 0.1, 0.2, 0.2]))
     expected = 0.2 * 0.3 * 0.1 + 0.2 * 0.2 + 0.2 * 0.1
