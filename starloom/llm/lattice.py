@@ -8,8 +8,11 @@ import numpy as np
 
 # Longer pieces of a vocabulary are left out.
 LONGEST = 16
-# Words worked on at once.
+# Words worked on at once, and their bytes with padding; a longer word is alone.
 BLOCK = 4096
+BLOCK_BYTES = 2**18
+# Ends whose matching pieces are held at once while pieces are counted.
+SECTION = 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,17 +50,22 @@ class Lattice:
             some = order[start : start + BLOCK]
             # Very long words get blocks of their own, so that padding stays small.
             some = some[: max(1, int(np.searchsorted(lengths[some], 2 * lengths[some[0]] + 16)))]
+            some = some[: max(1, int((lengths[some] * np.arange(1, len(some) + 1) <= BLOCK_BYTES).sum()))]
             width = int(lengths[some[-1]])
             joined = b"".join((b" " + words[i]).ljust(width, b"\0") for i in some)
             yield some, lengths[some], np.frombuffer(joined, np.uint8).reshape(len(some), width).T
             start += len(some)
 
-    def _ending(self, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each end: its first start, then the matching piece (or -1) and its score by start."""
+    def _ending(
+        self, letters: np.ndarray, after: int = 0, last: int | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each end behind ``after``, up to ``last``: its first start, then the matching piece (or -1) and its score by start."""
         open_hashes = np.empty((0, letters.shape[1]), np.uint64)
-        for end in range(1, len(letters) + 1):
+        for end in range(max(0, after + 1 - LONGEST) + 1, min(len(letters), last or len(letters)) + 1):
             fresh = np.zeros((1, letters.shape[1]), np.uint64)
             open_hashes = np.concatenate([open_hashes[-(LONGEST - 1) :], fresh]) * _STEP + (letters[end - 1] + np.uint64(1))
+            if end <= after:
+                continue  # only opens the pieces that reach into the section
             at = np.minimum(np.searchsorted(self.hashes, open_hashes), len(self.hashes) - 1)
             found = self.hashes[at] == open_hashes
             yield end - len(open_hashes), np.where(found, at, -1), np.where(found, self.scores[at], -np.inf)
@@ -80,22 +88,30 @@ class Lattice:
         return out
 
     def expected_counts(self, words: Sequence[bytes], weights: np.ndarray) -> np.ndarray:
-        """How often each piece occurs in the words, over all segmentations by probability."""
+        """How often each piece occurs in the words, over all segmentations by probability.
+
+        Matching pieces are held for one section of the words at a time and found
+        again on the way back, so words may have any length.
+        """
         counts = np.zeros(len(self.hashes))
         for places, lengths, letters in self._blocks(words):
-            if len(letters) > 256:
-                continue  # not language; scoring still covers such words
-            arcs = list(self._ending(letters))
+            sections = range(0, len(letters), SECTION)
+            arcs: list[tuple[int, np.ndarray, np.ndarray]] = []
             reached = np.zeros((len(letters) + 1, len(places)))
-            for end, (start, _, scores) in enumerate(arcs, 1):
-                reached[end] = self._sum(reached[start:end] + scores)
+            for first in sections:
+                arcs = list(self._ending(letters, first, first + SECTION))
+                for end, (start, _, scores) in enumerate(arcs, first + 1):
+                    reached[end] = self._sum(reached[start:end] + scores)
             passed = np.zeros_like(reached)
             passed[lengths, np.arange(len(places))] = weights[places]
-            for end in range(len(letters), 0, -1):
-                start, found, scores = arcs[end - 1]
-                share = passed[end] * np.exp(reached[start:end] + scores - reached[end])
-                passed[start:end] += share
-                counts += np.bincount(found[found >= 0], share[found >= 0], len(counts))
+            for first in reversed(sections):
+                if first != sections[-1]:
+                    arcs = list(self._ending(letters, first, first + SECTION))
+                for end in range(first + len(arcs), first, -1):
+                    start, found, scores = arcs[end - first - 1]
+                    share = passed[end] * np.exp(reached[start:end] + scores - reached[end])
+                    passed[start:end] += share
+                    counts += np.bincount(found[found >= 0], share[found >= 0], len(counts))
         out = np.empty_like(counts)
         out[self.order] = counts
         return out

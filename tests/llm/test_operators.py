@@ -181,6 +181,15 @@ def test_lattice_sums_all_segmentations():
     assert np.exp(lattice.log_probability([b"ab"])) == pytest.approx([expected])
 
 
+def test_words_of_any_length_teach_the_pieces():
+    pieces = [b" ", b"a", b"b", b"ab", b"ba", b" a"]
+    lattice = Lattice(pieces, np.log([0.2, 0.3, 0.1, 0.2, 0.1, 0.1]))
+    for length in (3, 121, 255, 256, 257, 700, 5000):
+        # Every byte of a word, and the blank before it, lies in one piece of each segmentation.
+        found = lattice.expected_counts([b"ab" * (length // 2) + b"a" * (length % 2)], np.array([2.0]))
+        assert found @ [len(piece) for piece in pieces] == pytest.approx(2 * (length + 1))
+
+
 def test_scores_follow_counts_and_cover_every_text(docs, texts):
     found = by_id(scoring.score_documents(docs, tokenizer_path("piece_bpe_32k.model")))
     tokens = {i: [*text.encode().lower().split(), b"\n"] for i, text in texts.items()}
