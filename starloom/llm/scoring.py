@@ -152,7 +152,8 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (smoothed word counts) and score, both log10
-    probabilities of the text. A null text is empty and has only its end. Null
+    probabilities of the text, and lattice_score, that of its words by the
+    lattice of pieces alone, without word counts or the end. A null text is empty and has only its end. Null
     and rare languages share their statistics. Repeated rows are scored each on
     their own; an empty table gives an empty result.
     """
@@ -177,8 +178,8 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, counts = Lattice(pieces, scores.value[0]), frequent.value
-        # By language: (score, base) of frequent words, filled as they occur.
-        known: list[dict[bytes, tuple[float, float]]] = [{} for _ in range(languages)]
+        # By language: (score, base, lattice) of frequent words, filled as they occur.
+        known: list[dict[bytes, tuple[float, float, float]]] = [{} for _ in range(languages)]
 
         def spell(language: int, some: list[bytes]) -> np.ndarray:
             lattice.rescore(scores.value[language])
@@ -192,26 +193,28 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
                 new = set(chain.from_iterable(t for t, own in zip(tokens, of, strict=True) if own == language))
                 new = list(new.union([END]).difference(known[language]))
                 found = dict(zip(new, spell(language, new).tolist(), strict=True))
+                found[END] = 0.0  # not built from pieces
                 common = [word for word in new if word in counts]
                 if common:
                     n = np.array([counts[word] for word in common], float)
                     spelling = np.array([-np.inf if word == END else found[word] for word in common])
                     p = seen_and_spelled(totals, language, n[:, 0], n[:, 1 + language], spelling)
-                    known[language].update(zip(common, zip(p.tolist(), totals.base(n[:, 0]).tolist(), strict=True), strict=True))
+                    values = zip(p.tolist(), totals.base(n[:, 0]).tolist(), [found[word] for word in common], strict=True)
+                    known[language].update(zip(common, values, strict=True))
                 spelled[language] = found
             rows, missed = [], []
             for row, doc_id, language, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), of, tokens, strict=True):
                 table = known[language]
-                n_known, model, base = 0, 0.0, 0.0
+                n_known, model, base, pieced = 0, 0.0, 0.0, 0.0
                 text[END] += 1
                 for word, n in text.items():
                     if word in table:
-                        p, q = table[word]
-                        n_known, model, base = n_known + n, model + n * p, base + n * q
+                        p, q, own = table[word]
+                        n_known, model, base, pieced = n_known + n, model + n * p, base + n * q, pieced + n * own
                     else:
                         missed.append((row, None, language, word, n, spelled[language][word], 0, 0.0, 0.0))
                 # No word holds a line feed, so this row meets no count; the row's number spreads such keys.
-                rows.append((row, doc_id, language, END + str(row).encode(), text.total(), 0.0, n_known, model, base))
+                rows.append((row, doc_id, language, END + str(row).encode(), text.total(), pieced, n_known, model, base))
             columns = zip(*rows, *missed, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(columns, parts.types, strict=True)], schema=parts
@@ -266,9 +269,11 @@ def totalled(found: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
         F.when(is_text, F.col("times")).otherwise(0).alias("n_tokens"),
         F.when(is_text, F.col("base_score")).otherwise(F.col("times") * base).alias("base_score"),
         F.when(is_text, F.col("score")).otherwise(F.col("times") * model).alias("score"),
+        (F.when(is_text, F.col("spelled")).otherwise(F.col("times") * F.col("spelled")) / math.log(10)).alias("lattice_score"),
     )
     summed = met.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")]
+        F.max("doc_id").alias("doc_id"),
+        *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score", "lattice_score")],
     )
     return summed.select(
         "doc_id",
@@ -278,4 +283,5 @@ def totalled(found: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
         F.lit(totals.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        "lattice_score",
     )

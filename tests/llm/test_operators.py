@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import exact, mixing, outliers, packing, passages, repeats, scoring, shards, similar, token_counts
-from starloom.llm.lattice import Lattice
-from starloom.llm.tokens import tokenizer_path
+from starloom.llm.lattice import LONGEST, Lattice
+from starloom.llm.tokens import subword_pieces, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, hash int, size string"
 
@@ -201,6 +201,19 @@ def test_scores_follow_counts_and_cover_every_text(docs, texts):
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score)
 
 
+def test_lattice_score_owes_nothing_to_word_counts(docs, texts, monkeypatch):
+    path = tokenizer_path("piece_bpe_32k.model")
+    pieces = subword_pieces(path, LONGEST)
+    scores = np.array([-2.0 - len(piece) for piece in pieces])
+    monkeypatch.setattr(scoring, "fit_pieces", lambda words, pieces, languages: np.tile(scores, (languages, 1)))
+    monkeypatch.setattr(scoring, "FREQUENT", 100)
+    lattice, found = Lattice(pieces, scores), by_id(scoring.score_documents(docs, path))
+    for i, text in texts.items():
+        words = text.encode().lower().split()
+        expected = lattice.log_probability(words).sum() / np.log(10) if words else 0.0
+        assert found[i].lattice_score == pytest.approx(expected)
+
+
 def test_empty_tables_give_empty_results(empty):
     results = [
         exact.exact_copies(empty),
