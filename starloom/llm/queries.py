@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import documents
 from starloom.llm.exact import exact_copies
+from starloom.llm.filter_audit import audit_filters
 from starloom.llm.mixing import mixture_plan
 from starloom.llm.outliers import judge_quality
 from starloom.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from starloom.llm.shards import shard_documents
 from starloom.llm.similar import similar_groups
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.tokens import tokenizer_path
+from starloom.llm.vector_search import nearest_vectors
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +71,15 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return similar_groups(documents(spark, folder), words=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return audit_filters(documents(spark, folder), labels)
