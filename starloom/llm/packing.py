@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import numbered, stored, text_or_empty
-from starloom.llm.tokens import WORD, piece_memory, shared_tokenizer
+from starloom.llm.tokens import piece_memory, plain_words, shared_tokenizer
 
 PIECES = pa.schema(
     [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
@@ -37,10 +37,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end: int, longest: in
             rows, of = [], []
             for first in range(0, len(texts), 200):
                 some = texts[first : first + 200]
-                cut = [[] if memory.names_special(text) else WORD.findall(text) for text in some]
+                cut = [[] if memory.names_special(text.lower()) else plain_words(text) for text in some]
                 memory.learn(set(chain.from_iterable(cut)))
                 for at, (text, words) in enumerate(zip(some, cut, strict=True), first):
-                    ids = (b"".join([memory[word] for word in words]) if words else memory.whole(text)) + last
+                    ids = (b"".join(map(memory.__getitem__, words)) if words else memory.whole(text.decode())) + last
                     for start in range(0, len(ids), 4 * longest):
                         piece = ids[start : start + 4 * longest]
                         rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -52,7 +52,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end: int, longest: in
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} long" for name in PIECES.names)
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(encode, schema)
+    return docs.select("doc_id", text_or_empty().cast("binary").alias("text")).mapInArrow(encode, schema)
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:

@@ -18,7 +18,6 @@ SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2
 # A word with the white space before it, or white space at the end of a text. Tokenizers that
 # split before white space never build a token across two of these pieces.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-WORD = re.compile(f"[^{SPACE}]+")
 # Pieces that one worker remembers. Frequent pieces turn up early, so the later half makes room.
 REMEMBERED = 500_000
 
@@ -34,26 +33,31 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
         return spark.sparkContext.broadcast(file.read())
 
 
-class PieceMemory(dict[str, Any]):
-    """What ``value`` gives for the ids of each piece; pieces new to a batch are encoded together."""
+class PieceMemory(dict[str | bytes, Any]):
+    """What ``value`` gives for the ids of each piece; pieces new to a batch are encoded together.
+
+    Pieces and texts are strings or their UTF-8 bytes.
+    """
 
     def __init__(self, definition: str, value: Callable[[list[int]], Any]):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.value = value
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = {str: names, bytes: [name.encode() for name in names]}
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: set[str] | set[bytes]) -> None:
         new = [piece for piece in pieces if piece not in self]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        texts = [piece if isinstance(piece, str) else piece.decode() for piece in new]
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             self[piece] = self.value(encoding.ids)
 
     def whole(self, text: str) -> Any:
         """The value of a text that names special tokens, which can join neighbouring pieces."""
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def names_special(self, text: str) -> bool:
-        return any(name in text for name in self.special)
+    def names_special(self, text: str | bytes) -> bool:
+        return any(name in text for name in self.special[type(text)])
 
     def trim(self) -> None:
         if len(self) > REMEMBERED:
@@ -87,3 +91,13 @@ def subword_pieces(path: str, longest: int) -> list[bytes]:
     ]
     pieces = {vocabulary.id_to_piece(i).replace("\u2581", " ").encode().lower() for i in plain}
     return sorted({x for x in pieces if len(x) <= longest and b" " not in x[1:]} | {bytes([i]) for i in range(256)})
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text for a tokenizer that drops white space and case.
+
+    A-Z are put in lower case, so that fewer different words have to be encoded.
+    Before a combining mark (U+0300 to U+036F) case can decide how letters join
+    up; texts that may hold one stay as they are.
+    """
+    return text.split() if b"\xcc" in text or b"\xcd" in text else text.lower().split()
