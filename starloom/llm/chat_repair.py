@@ -175,6 +175,7 @@ def settled_ends(chunks: DataFrame) -> DataFrame:
 
 def traced(chunks: DataFrame) -> DataFrame:
     """Add ``edits`` to every chunk: its cheapest edits, from each situation if other chunks come before."""
+    names = chunks.columns
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +183,10 @@ def traced(chunks: DataFrame) -> DataFrame:
                 edit_letters(roles, faults, tuple(after or END), range(4) if after else [START])
                 for roles, faults, after in zip(*[batch[x].to_pylist() for x in ("roles", "faults", "after")], strict=True)
             ]
-            columns = [*[batch[x] for x in chunks.columns], pa.array(edits, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, [*chunks.columns, "edits"])
+            columns = [*[batch[x] for x in names], pa.array(edits, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "edits"])
 
-    ended = chunks.join(settled_ends(chunks), "place", "left").select(*chunks.columns, "after")
+    ended = chunks.join(settled_ends(chunks), "place", "left").select(*names, "after")
     id_type = chunks.schema["conv_id"].dataType.simpleString()
     return ended.mapInArrow(trace, f"conv_id {id_type}, place long, roles string, faults string, edits array<string>")
 
