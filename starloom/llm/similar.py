@@ -21,15 +21,23 @@ BLOCKS = 64
 # against reading an entry of an n-gram's list.
 MOST_MATCHES = 8
 CHECK_COST = 20.0
+# Texts that are split into words at once.
+TOGETHER = 200
 # Up to so many ids (some 30 MB) go to every task to pick out their texts; for more, texts are shuffled.
 FEW_IDS = 500_000
 
 
-def all_shingles(texts: list[bytes], words: int, hashes: WordHashes) -> list[np.ndarray]:
+def all_shingles(texts: pa.Array, words: int, hashes: WordHashes) -> Iterator[np.ndarray]:
     """Hashes of all runs of ``words`` words of each text, repeats included; a shorter text is one run.
 
-    The texts' words are hashed end to end, and runs that cross from one text to the next left out.
+    Only the words of ``TOGETHER`` texts are held at once.
     """
+    for start in range(0, len(texts), TOGETHER):
+        yield from some_shingles(texts.slice(start, TOGETHER).to_pylist(), words, hashes)
+
+
+def some_shingles(texts: list[bytes], words: int, hashes: WordHashes) -> list[np.ndarray]:
+    """The texts' words are hashed end to end, and runs that cross from one text to the next left out."""
     split = [text.lower().split() for text in texts]
     values = hashes.of([word for part in split for word in part])
     runs = window_hashes(values, words)
@@ -50,9 +58,9 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(CELLS, np.int32)
         for batch in batches:
-            found = all_shingles(batch["text"].to_pylist(), words, hashes)
+            found = [cells(grams).astype(np.int32) for grams in all_shingles(batch["text"], words, hashes)]
             if found:
-                counts += np.bincount(cells(np.concatenate(found)), minlength=CELLS).astype(np.int32)
+                counts += np.bincount(np.concatenate(found), minlength=CELLS).astype(np.int32)
         offsets = pa.array(np.arange(0, CELLS + 1, CELLS // BLOCKS, np.int32))
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(counts))], ["block", "counts"])
 
@@ -95,7 +103,7 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             rows = []
-            for grams in map(np.unique, all_shingles(batch["text"].to_pylist(), words, hashes)):
+            for grams in map(np.unique, all_shingles(batch["text"], words, hashes)):
                 if len(grams):
                     chosen, matches = prefix(grams, counts.value, percent)
                     rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()), chosen.view(np.int64), matches))
@@ -114,7 +122,7 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [np.unique(grams).view(np.int64) for grams in all_shingles(batch["text"].to_pylist(), words, hashes)]
+            sets = [np.unique(grams).view(np.int64) for grams in all_shingles(batch["text"], words, hashes)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
     return texts.select("id", "text").mapInArrow(collect, "id long, grams array<long>")
@@ -159,6 +167,12 @@ def may_match(percent: int, x: str, y: str) -> Column:
     return (100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & ((100 + percent) * left >= percent * (n_x + n_y))
 
 
+def may_be_shorter(percent: int, x: str) -> Column:
+    """Whether the n-gram can be the first that this set shares with a similar one of its size or larger."""
+    n = F.col(f"{x}.n")
+    return (100 + percent) * (n - F.col(f"{x}.place")) >= 2 * percent * n
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose n-gram sets have that Jaccard similarity.
 
@@ -205,7 +219,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     # Pairs within the main group of a list are linked already: at least one side is outside.
     outside = labelled.filter("x.group <> main")
-    others = labelled.select("gram", F.col("x").alias("y"), F.col("x.group").alias("y_group"), "main").drop("main")
+    in_main = labelled.filter("x.group = main")
+
+    def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        # The smaller of two similar sets meets the other among its few rarest n-grams. So texts
+        # made from one template, which share all but these, are not compared with each other.
+        smaller = smaller.filter(may_be_shorter(percent, "x")).select("gram", F.col("x").alias("y"))
+        return larger.join(smaller, "gram").filter((F.col("y.n") <= F.col("x.n")) & (F.col("x.group") != F.col("y.group"))).select("x", "y")
+
     matches = F.least("x.matches", "y.matches")
 
     def level(side: str) -> Column:
@@ -214,8 +235,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     # A pair that can be similar shows it at the first n-gram it shares, so it is found there alone.
     met = (
-        outside.join(others, "gram")
-        .filter((F.col("x.group") != F.col("y_group")) & ((F.col("y_group") == F.col("main")) | (F.col("x.id") < F.col("y.id"))))
+        meet(outside, labelled)
+        .unionByName(meet(in_main, outside))
         .filter((F.greatest(level("x"), level("y")) <= matches) & may_match(percent, "x", "y"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
