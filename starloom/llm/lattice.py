@@ -6,8 +6,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Longer pieces of a vocabulary are left out.
-LONGEST = 16
 # Words worked on at once, and their bytes with padding; a longer word is alone.
 BLOCK = 4096
 BLOCK_BYTES = 2**18
@@ -35,6 +33,7 @@ class Lattice:
         hashes = np.array([piece_hash(piece) for piece in pieces], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
+        self.longest = max(map(len, pieces))
         self.rescore(scores)
 
     def rescore(self, scores: np.ndarray) -> None:
@@ -61,9 +60,9 @@ class Lattice:
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each end behind ``after``, up to ``last``: its first start, then the matching piece (or -1) and its score by start."""
         open_hashes = np.empty((0, letters.shape[1]), np.uint64)
-        for end in range(max(0, after + 1 - LONGEST) + 1, min(len(letters), last or len(letters)) + 1):
+        for end in range(max(0, after + 1 - self.longest) + 1, min(len(letters), last or len(letters)) + 1):
             fresh = np.zeros((1, letters.shape[1]), np.uint64)
-            open_hashes = np.concatenate([open_hashes[-(LONGEST - 1) :], fresh]) * _STEP + (letters[end - 1] + np.uint64(1))
+            open_hashes = np.concatenate([open_hashes[-(self.longest - 1) :], fresh]) * _STEP + (letters[end - 1] + np.uint64(1))
             if end <= after:
                 continue  # only opens the pieces that reach into the section
             at = np.minimum(np.searchsorted(self.hashes, open_hashes), len(self.hashes) - 1)
@@ -79,12 +78,12 @@ class Lattice:
         """Forward recursion in log space: natural logarithm of each word's probability."""
         out = np.empty(len(words))
         for places, lengths, letters in self._blocks(words):
-            # Only the last LONGEST ends are needed to go on.
+            # Only the ends that the longest piece reaches back to are needed to go on.
             reached = np.zeros((1, len(places)))
             for end, (_, _, scores) in enumerate(self._ending(letters), 1):
                 total = self._sum(reached[-len(scores) :] + scores)
                 out[places[lengths == end]] = total[lengths == end]
-                reached = np.concatenate([reached[-LONGEST:], total[None]])
+                reached = np.concatenate([reached[-self.longest:], total[None]])
         return out
 
     def expected_counts(self, words: Sequence[bytes], weights: np.ndarray) -> np.ndarray:

@@ -14,20 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import stored, text_or_empty
-from starloom.llm.lattice import LONGEST, Lattice
-from starloom.llm.tokens import subword_pieces
+from starloom.llm.lattice import Lattice
+from starloom.llm.tokens import scored_pieces
 
 # The token after a text's last word. No word holds a line feed.
 END = b"\n"
-# Languages with probabilities of their own; rarer ones share one more.
-LANGUAGES = 16
-# Words whose counts every task holds; at some 60 bytes each it stays near 6 MB.
+# Words whose counts every task holds, some 30 MB with five languages.
 FREQUENT = 100_000
+# Texts that are scored at once.
+TOGETHER = 500
 # Different words that a task adds up before it hands their counts on.
 COUNTED = 300_000
 # Taken from each seen word's count and given to unseen words.
 DISCOUNT = 0.7
-STEPS = 5
+STEPS = 2
 
 
 @dataclass
@@ -55,22 +55,21 @@ def word_counts(texts: DataFrame, languages: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[int, bytes]] = Counter()
+        counts: list[Counter[bytes]] = [Counter() for _ in range(languages)]
 
-        def counted() -> pa.RecordBatch:
-            keys = list(counts)
-            columns = [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.binary())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["language", "word", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for language, own in enumerate(counts):
+                columns = [pa.array([language] * len(own), pa.int32()), pa.array(own, pa.binary()), pa.array(own.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["language", "word", "n"])
+                own.clear()
 
         for batch in batches:
-            for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for word, n in Counter(text.lower().split()).items():
-                    counts[language, word] += n
-                counts[language, END] += 1
-                if len(counts) > COUNTED:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+            for language, text in zip(batch["language"].to_pylist(), batch["text"], strict=True):
+                counts[language].update(text.as_py().lower().split())
+                counts[language][END] += 1
+                if len(counts[language]) > COUNTED:
+                    yield from counted()
+        yield from counted()
 
     own = texts.mapInArrow(count, "language int, word binary, n long")
     sums = [F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(languages)]
@@ -90,14 +89,14 @@ def totals_of(words: DataFrame, languages: int) -> Totals:
     return Totals(values[0], values[1], values[2 : 2 + languages], values[2 + languages :])
 
 
-def fit_pieces(words: DataFrame, pieces: Sequence[bytes], languages: int) -> np.ndarray:
-    """Natural log-probabilities of the vocabulary's pieces in each language, by expectation maximisation.
+def fit_pieces(words: DataFrame, pieces: Sequence[bytes], scores: np.ndarray, languages: int) -> np.ndarray:
+    """Natural log-probabilities of the vocabulary's pieces in each language, fitted to the training words.
 
-    Every step weighs all segmentations of all training words by the current
-    scores and adds up how often each piece is used. The driver only sees one
-    number a piece and language.
+    Every step weighs all segmentations of all words by the current scores and
+    adds up how often each piece is used. The driver only sees one number a
+    piece and language.
     """
-    scores = np.tile(np.array([-2.0 - 1.5 * len(piece) for piece in pieces]), (languages, 1))
+    scores = np.tile(scores, (languages, 1))
     for _ in range(STEPS):
         current = words.sparkSession.sparkContext.broadcast(scores)
 
@@ -105,13 +104,12 @@ def fit_pieces(words: DataFrame, pieces: Sequence[bytes], languages: int) -> np.
             lattice, used = Lattice(pieces, current.value[0]), np.zeros((languages, len(pieces)))
             for batch in batches:
                 texts = batch["word"].to_pylist()
-                counts = batch["by_language"].flatten().to_numpy().reshape(len(texts), languages)
+                counts = batch["by_language"].flatten().to_numpy().reshape(len(texts), languages).astype(float)
                 for language in range(languages):
                     own = np.flatnonzero(counts[:, language])
                     if len(own):
                         lattice.rescore(current.value[language])
-                        found = lattice.expected_counts([texts[i] for i in own], counts[own, language].astype(float))
-                        used[language] += found
+                        used[language] += lattice.expected_counts([texts[i] for i in own], counts[own, language])
             language, piece = np.nonzero(used)
             columns = [language.astype(np.int32), piece.astype(np.int32), used[language, piece]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["language", "piece", "n"])
@@ -140,12 +138,14 @@ def seen_and_spelled(totals: Totals, language: int, count, own_count, spelled):
         return np.logaddexp(np.log(seen), unseen) / math.log(10)
 
 
-def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary_file: str, most_languages: int = 16) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, lang); about a fifth of the ids is held out from training.
 
     Tokens are the words of a text, A-Z in lower case, and one end. The model
     gives a word the probability of all its segmentations into the pieces of an
-    existing subword vocabulary, mixed with how often training texts use it.
+    existing subword vocabulary, mixed with how often training texts use it. The
+    ``most_languages`` commonest languages have word counts of their own; the
+    others share one more table.
 
     Frequent words are scored where the text is, from a table of fixed size.
     Only the others travel, once a document, to meet their counts.
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     their own; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    top = docs.groupBy("lang").count().filter("lang IS NOT NULL").orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    top = docs.groupBy("lang").count().filter("lang IS NOT NULL").orderBy(F.desc("count"), "lang").limit(most_languages)
     names = [row["lang"] for row in top.collect()]
     languages = len(names) + 1
     place = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("lang")), F.lit(0)) if names else F.lit(0)
@@ -170,55 +170,52 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     )
     words = stored(word_counts(texts.filter(~is_held_out()).select("language", "text"), languages), "words")
     totals = totals_of(words, languages)
-    pieces = subword_pieces(vocabulary_file, LONGEST)
-    scores = spark.sparkContext.broadcast(fit_pieces(words, pieces, languages))
+    vocabulary = scored_pieces(vocabulary_file)
+    pieces = list(vocabulary)
+    scores = spark.sparkContext.broadcast(fit_pieces(words, pieces, np.array(list(vocabulary.values())), languages))
     frequent = spark.sparkContext.broadcast(
         {bytes(row.word): (row.n, *row.by_language) for row in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, counts = Lattice(pieces, scores.value[0]), frequent.value
-        # By language: (score, base, lattice) of frequent words, filled as they occur.
+        # (score, base, lattice) of frequent words by language, filled as they occur.
         known: list[dict[bytes, tuple[float, float, float]]] = [{} for _ in range(languages)]
 
-        def spell(language: int, some: list[bytes]) -> np.ndarray:
-            lattice.rescore(scores.value[language])
-            return lattice.log_probability(some)
+        def look_up(language: int, words: list[bytes], spelled: dict[bytes, float]) -> None:
+            n = np.array([counts[word] for word in words], float).reshape(len(words), 1 + languages)
+            own = np.array([spelled[word] for word in words])
+            # The end is not built from pieces.
+            p = seen_and_spelled(totals, language, n[:, 0], n[:, 1 + language], np.where([word == END for word in words], -np.inf, own))
+            known[language].update(zip(words, zip(p.tolist(), totals.base(n[:, 0]).tolist(), own.tolist(), strict=True), strict=True))
 
         for batch in batches:
-            tokens = [Counter(text.lower().split()) for text in batch["text"].to_pylist()]
-            of = batch["language"].to_pylist()
-            spelled: list[dict[bytes, float]] = [{} for _ in range(languages)]
-            for language in set(of):
-                new = set(chain.from_iterable(t for t, own in zip(tokens, of, strict=True) if own == language))
-                new = list(new.union([END]).difference(known[language]))
-                found = dict(zip(new, spell(language, new).tolist(), strict=True))
-                found[END] = 0.0  # not built from pieces
-                common = [word for word in new if word in counts]
-                if common:
-                    n = np.array([counts[word] for word in common], float)
-                    spelling = np.array([-np.inf if word == END else found[word] for word in common])
-                    p = seen_and_spelled(totals, language, n[:, 0], n[:, 1 + language], spelling)
-                    values = zip(p.tolist(), totals.base(n[:, 0]).tolist(), [found[word] for word in common], strict=True)
-                    known[language].update(zip(common, values, strict=True))
-                spelled[language] = found
-            rows, missed = [], []
-            for row, doc_id, language, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), of, tokens, strict=True):
-                table = known[language]
-                n_known, model, base, pieced = 0, 0.0, 0.0, 0.0
-                text[END] += 1
-                for word, n in text.items():
-                    if word in table:
-                        p, q, own = table[word]
-                        n_known, model, base, pieced = n_known + n, model + n * p, base + n * q, pieced + n * own
-                    else:
-                        missed.append((row, None, language, word, n, spelled[language][word], 0, 0.0, 0.0))
-                # No word holds a line feed, so this row meets no count; the row's number spreads such keys.
-                rows.append((row, doc_id, language, END + str(row).encode(), text.total(), pieced, n_known, model, base))
-            columns = zip(*rows, *missed, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, parts.types, strict=True)], schema=parts
-            )
+            for start in range(0, len(batch), TOGETHER):
+                some = batch.slice(start, TOGETHER)
+                tokens = [Counter(text.lower().split()) for text in some["text"].to_pylist()]
+                of = some["language"].to_pylist()
+                new = [set(chain.from_iterable(t for t, x in zip(tokens, of, strict=True) if x == i)) - known[i].keys() for i in range(languages)]
+                spelled: list[dict[bytes, float]] = []
+                for language, words in enumerate(map(list, new)):
+                    lattice.rescore(scores.value[language])
+                    found = dict(zip(words, lattice.log_probability(words).tolist(), strict=True)) | {END: 0.0}
+                    look_up(language, [word for word in found if word in counts and word not in known[language]], found)
+                    spelled.append(found)
+                rows = []
+                for row, doc_id, language, text in zip(some["row"].to_pylist(), some["doc_id"].to_pylist(), of, tokens, strict=True):
+                    table = known[language]
+                    n_known, model, base, pieced = 0, 0.0, 0.0, 0.0
+                    text[END] += 1
+                    for word, n in text.items():
+                        if word in table:
+                            p, q, own = table[word]
+                            n_known, model, base, pieced = n_known + n, model + n * p, base + n * q, pieced + n * own
+                        else:
+                            rows.append((row, None, language, False, word, n, spelled[language][word], 0, 0.0, 0.0))
+                    # No word holds a line feed, so a text's own row meets no count; its number spreads such keys.
+                    rows.append((row, doc_id, language, True, END + str(row).encode(), text.total(), pieced, n_known, model, base))
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, parts.types, strict=True)], schema=parts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = pa.schema(
@@ -226,6 +223,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             ("row", pa.int64()),
             ("doc_id", texts.limit(0).select("doc_id").toArrow().schema.field(0).type),
             ("language", pa.int32()),
+            ("is_text", pa.bool_()),
             ("word", pa.binary()),
             ("times", pa.int64()),
             ("spelled", pa.float64()),
@@ -236,7 +234,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     )
     found = texts.mapInArrow(
         score,
-        f"row long, doc_id {id_type}, language int, word binary, times long, spelled double, "
+        f"row long, doc_id {id_type}, language int, is_text boolean, word binary, times long, spelled double, "
         "n_known long, score double, base_score double",
     )
     return totalled(found, words, totals)
@@ -260,16 +258,15 @@ def totalled(found: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
     # Where a word was never seen the sum is kept in logarithms: long words would round to zero.
     model = F.when(seen > 0, F.log10(seen + F.exp(unseen))).otherwise(unseen / math.log(10))
     base = F.log10((count + 0.5) / (totals.tokens + 0.5 * (totals.types + 1)))
-    is_text = F.substring("word", 1, 1) == F.lit(END)
     met = found.join(words, "word", "left").select(
         "row",
         "doc_id",
         F.col("times"),
-        F.when(is_text, F.col("n_known")).when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
-        F.when(is_text, F.col("times")).otherwise(0).alias("n_tokens"),
-        F.when(is_text, F.col("base_score")).otherwise(F.col("times") * base).alias("base_score"),
-        F.when(is_text, F.col("score")).otherwise(F.col("times") * model).alias("score"),
-        (F.when(is_text, F.col("spelled")).otherwise(F.col("times") * F.col("spelled")) / math.log(10)).alias("lattice_score"),
+        F.when(F.col("is_text"), F.col("n_known")).when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
+        F.when(F.col("is_text"), F.col("times")).otherwise(0).alias("n_tokens"),
+        F.when(F.col("is_text"), F.col("base_score")).otherwise(F.col("times") * base).alias("base_score"),
+        F.when(F.col("is_text"), F.col("score")).otherwise(F.col("times") * model).alias("score"),
+        (F.when(F.col("is_text"), F.col("spelled")).otherwise(F.col("times") * F.col("spelled")) / math.log(10)).alias("lattice_score"),
     )
     summed = met.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),

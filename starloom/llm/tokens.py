@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Callable
@@ -20,6 +21,8 @@ SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Pieces that one worker remembers. Frequent pieces turn up early, so the later half makes room.
 REMEMBERED = 500_000
+# Keeps the first ranks of a vocabulary from taking most of the probability.
+FLAT = 30.0
 
 
 def tokenizer_path(name: str) -> str:
@@ -78,19 +81,22 @@ def piece_memory(tokenizer: Broadcast[str], use: str, value: Callable[[list[int]
     return _memories[key]
 
 
-def subword_pieces(path: str, longest: int) -> list[bytes]:
-    """The pieces of a SentencePiece vocabulary, A-Z in lower case, a blank marking a word's start.
+def scored_pieces(path: str) -> dict[bytes, float]:
+    """Natural log-probability of each piece of a SentencePiece vocabulary, A-Z in lower case, a blank marking a word's start.
 
-    Control tokens and pieces of more than ``longest`` bytes are left out; all single bytes are added.
+    The vocabulary scores its pieces by rank; a piece of rank r gets a share in
+    proportion to 1 / (r + ``FLAT``), as word frequencies have it. Pieces that differ in case share
+    one entry. Control tokens are left out. Single bytes that are no pieces rank last.
     """
     vocabulary = SentencePieceProcessor(model_file=path)
-    plain = [
-        i
-        for i in range(vocabulary.get_piece_size())
-        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))
-    ]
-    pieces = {vocabulary.id_to_piece(i).replace("\u2581", " ").encode().lower() for i in plain}
-    return sorted({x for x in pieces if len(x) <= longest and b" " not in x[1:]} | {bytes([i]) for i in range(256)})
+    size = vocabulary.get_piece_size()
+    shares = {bytes([i]): 1 / (size + FLAT) for i in range(256)}
+    for i in range(size):
+        piece = vocabulary.id_to_piece(i).replace("\u2581", " ").encode().lower()
+        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i) or b" " in piece[1:]):
+            shares[piece] = shares.get(piece, 0.0) + 1 / (FLAT - vocabulary.get_score(i))
+    total = math.log(sum(shares.values()))
+    return {piece: math.log(share) - total for piece, share in shares.items()}
 
 
 def plain_words(text: bytes) -> list[bytes]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import exact, mixing, outliers, packing, passages, repeats, scoring, shards, similar, token_counts
-from starloom.llm.lattice import LONGEST, Lattice
-from starloom.llm.tokens import subword_pieces, tokenizer_path
+from starloom.llm.lattice import Lattice
+from starloom.llm.tokens import scored_pieces, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, hash int, size string"
 
@@ -148,6 +149,45 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert {row.source: row.target for row in rows} == pytest.approx(targets | share)
 
 
+def test_a_mix_takes_whole_sizes_near_each_target(docs, texts):
+    rows = mixing.mixture_plan(docs).collect()
+    sizes = {i: len(text.encode().split()) for i, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    assert all(0 <= row.taken <= 3 * row.size and (not row.size or row.taken % row.size == 0) for row in rows)
+    for source in {["b", "a", None][i % 3] for i in texts}:
+        own = [row for i, row in enumerate(sorted(rows)) if ["b", "a", None][i % 3] == source]
+        assert {row.source_size for row in own} == {sum(row.size for row in own)}
+        # Whole documents are drawn, so a source misses its target by a few of its largest ones at most.
+        assert abs(sum(row.taken for row in own) - own[0].target) < 4 * max(row.size for row in own)
+
+
+def test_shards_follow_the_published_jump_hash(docs, texts):
+    def jump(key: int, shards: int) -> int:
+        at, following = -1, 0
+        while following < shards:
+            at, key = following, (key * 2862933555777941757 + 1) % 2**64
+            following = int((at + 1) * (2.0**31 / ((key >> 33) + 1)))
+        return at
+
+    keys = {row.doc_id: row.key % 2**64 for row in docs.select("doc_id", F.xxhash64("doc_id").alias("key")).collect()}
+    for row in shards.shard_documents(docs, 16).collect():
+        data = texts[row.doc_id].encode()
+        assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
+        assert (row.shard, row.grown_shard) == (jump(keys[row.doc_id], 16), jump(keys[row.doc_id], 17))
+
+
+def test_quality_counts(docs, texts):
+    for row in outliers.judge_quality(docs).collect():
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        triples = Counter(zip(words, words[1:], words[2:], strict=False))
+        repeated = {k + j for k in range(len(words) - 2) if triples[tuple(words[k : k + 3])] > 1 for j in range(3)}
+        counts = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counts
+        assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
 def test_a_new_shard_takes_rows_only_into_itself(docs):
     rows = shards.shard_documents(docs, 4).collect()
     assert all(row.grown_shard in (row.shard, 4) for row in rows)
@@ -201,11 +241,27 @@ def test_scores_follow_counts_and_cover_every_text(docs, texts):
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score)
 
 
+def test_the_end_counts_once_where_all_texts_are_held_out(spark):
+    held_out = next(i for i in range(20) if zlib.crc32(str(i).encode()) % 5 == 1)
+    docs = spark.createDataFrame([(held_out, "one two three", "en")], "doc_id long, text string, lang string")
+    row = scoring.score_documents(docs, tokenizer_path("piece_bpe_32k.model")).first()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 4, 0, 0)
+
+
+def test_texts_of_one_template_are_not_linked(spark):
+    # Invented form letters: two of 64 words differ, so 3-word shingles agree by 56 of 68.
+    letter = [f"w{i}" for i in range(64)]
+    rows = [(i, " ".join([*letter[:10], f"name{i}", *letter[11:40], f"sum{i}", *letter[41:]])) for i in range(300)]
+    rows += [(300 + i, rows[i][1].replace("w63", "w64")) for i in range(5)]
+    found = by_id(similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    assert {i: row.component_id for i, row in found.items()} == {i: i % 300 for i in range(305)}
+
+
 def test_lattice_score_owes_nothing_to_word_counts(docs, texts, monkeypatch):
     path = tokenizer_path("piece_bpe_32k.model")
-    pieces = subword_pieces(path, LONGEST)
-    scores = np.array([-2.0 - len(piece) for piece in pieces])
-    monkeypatch.setattr(scoring, "fit_pieces", lambda words, pieces, languages: np.tile(scores, (languages, 1)))
+    vocabulary = scored_pieces(path)
+    pieces, scores = list(vocabulary), np.array(list(vocabulary.values()))
+    monkeypatch.setattr(scoring, "fit_pieces", lambda words, pieces, scores, languages: np.tile(scores, (languages, 1)))
     monkeypatch.setattr(scoring, "FREQUENT", 100)
     lattice, found = Lattice(pieces, scores), by_id(scoring.score_documents(docs, path))
     for i, text in texts.items():
