@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import stored, text_or_empty
@@ -21,8 +21,9 @@ from starloom.llm.tokens import scored_pieces
 END = b"\n"
 # Words whose counts every task holds, some 30 MB with five languages.
 FREQUENT = 100_000
-# Texts that are scored at once.
+# Texts that are scored at once, and other words whose spelling a task remembers meanwhile.
 TOGETHER = 500
+REMEMBERED = 300_000
 # Different words that a task adds up before it hands their counts on.
 COUNTED = 300_000
 # Taken from each seen word's count and given to unseen words.
@@ -89,6 +90,15 @@ def totals_of(words: DataFrame, languages: int) -> Totals:
     return Totals(values[0], values[1], values[2 : 2 + languages], values[2 + languages :])
 
 
+def most_frequent(words: DataFrame, most: int) -> dict[bytes, tuple[int, ...]]:
+    """The counts of the commonest words: ``most`` of them, less those that tie with the first one left out."""
+    # Different counts are few: their number grows with the square root of the tokens.
+    above = F.sum("count").over(Window.orderBy(F.desc("n")))
+    least = words.groupBy("n").count().withColumn("above", above).filter(F.col("above") <= most).agg(F.min("n")).first()[0]
+    rows = words.filter(F.col("n") >= least).collect() if least else []
+    return {bytes(row.word): (row.n, *row.by_language) for row in rows}
+
+
 def fit_pieces(words: DataFrame, pieces: Sequence[bytes], scores: np.ndarray, languages: int) -> np.ndarray:
     """Natural log-probabilities of the vocabulary's pieces in each language, fitted to the training words.
 
@@ -173,14 +183,14 @@ def score_documents(docs: DataFrame, vocabulary_file: str, most_languages: int =
     vocabulary = scored_pieces(vocabulary_file)
     pieces = list(vocabulary)
     scores = spark.sparkContext.broadcast(fit_pieces(words, pieces, np.array(list(vocabulary.values())), languages))
-    frequent = spark.sparkContext.broadcast(
-        {bytes(row.word): (row.n, *row.by_language) for row in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    )
+    frequent = spark.sparkContext.broadcast(most_frequent(words, FREQUENT))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, counts = Lattice(pieces, scores.value[0]), frequent.value
         # (score, base, lattice) of frequent words by language, filled as they occur.
         known: list[dict[bytes, tuple[float, float, float]]] = [{} for _ in range(languages)]
+        # Spelling of other words by language.
+        spelled: list[dict[bytes, float]] = [{} for _ in range(languages)]
 
         def look_up(language: int, words: list[bytes], spelled: dict[bytes, float]) -> None:
             n = np.array([counts[word] for word in words], float).reshape(len(words), 1 + languages)
@@ -194,28 +204,48 @@ def score_documents(docs: DataFrame, vocabulary_file: str, most_languages: int =
                 some = batch.slice(start, TOGETHER)
                 tokens = [Counter(text.lower().split()) for text in some["text"].to_pylist()]
                 of = some["language"].to_pylist()
-                new = [set(chain.from_iterable(t for t, x in zip(tokens, of, strict=True) if x == i)) - known[i].keys() for i in range(languages)]
-                spelled: list[dict[bytes, float]] = []
-                for language, words in enumerate(map(list, new)):
+                for language in set(of):
+                    words = set(chain.from_iterable(text for text, own in zip(tokens, of, strict=True) if own == language))
+                    new = list(words - known[language].keys() - spelled[language].keys())
                     lattice.rescore(scores.value[language])
-                    found = dict(zip(words, lattice.log_probability(words).tolist(), strict=True)) | {END: 0.0}
-                    look_up(language, [word for word in found if word in counts and word not in known[language]], found)
-                    spelled.append(found)
-                rows = []
-                for row, doc_id, language, text in zip(some["row"].to_pylist(), some["doc_id"].to_pylist(), of, tokens, strict=True):
-                    table = known[language]
+                    found = dict(zip(new, lattice.log_probability(new).tolist(), strict=True)) | {END: 0.0}
+                    look_up(language, [word for word in found if word in counts], found)
+                    spelled[language].update((word, own) for word, own in found.items() if word not in counts)
+                rows: list[tuple] = []
+                at: list[int] = []
+                missed: list[bytes] = []
+                times: list[int] = []
+                spelling: list[float] = []
+                for place, (language, text) in enumerate(zip(of, tokens, strict=True)):
+                    table, others = known[language], spelled[language]
                     n_known, model, base, pieced = 0, 0.0, 0.0, 0.0
                     text[END] += 1
+                    before = len(missed)
                     for word, n in text.items():
                         if word in table:
                             p, q, own = table[word]
                             n_known, model, base, pieced = n_known + n, model + n * p, base + n * q, pieced + n * own
                         else:
-                            rows.append((row, None, language, False, word, n, spelled[language][word], 0, 0.0, 0.0))
-                    # No word holds a line feed, so a text's own row meets no count; its number spreads such keys.
-                    rows.append((row, doc_id, language, True, END + str(row).encode(), text.total(), pieced, n_known, model, base))
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, parts.types, strict=True)], schema=parts)
+                            missed.append(word)
+                            times.append(n)
+                            spelling.append(others[word])
+                    at += [place] * (len(missed) - before)
+                    rows.append((text.total(), pieced, n_known, model, base))
+                row = some["row"]
+                # No word holds a line feed, so a text's own row meets no count; its number spreads such keys.
+                ends = pa.array([END + str(x).encode() for x in row.to_pylist()], pa.binary())
+                sums = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), parts.types[5:], strict=True)]
+                whole = [row, some["doc_id"], some["language"], pa.repeat(True, len(some)), ends, *sums]
+                yield pa.RecordBatch.from_arrays(whole, schema=parts)
+                some = some.select(["row", "language"]).take(pa.array(at, pa.int64()))
+                words = [pa.repeat(False, len(some)), pa.array(missed, pa.binary()), pa.array(times, pa.int64()), pa.array(spelling, pa.float64())]
+                nothing = [pa.nulls(len(some), t) for t in parts.types[7:]]
+                yield pa.RecordBatch.from_arrays(
+                    [some["row"], pa.nulls(len(some), parts.types[1]), some["language"], *words, *nothing], schema=parts
+                )
+                if sum(map(len, spelled)) > REMEMBERED:
+                    for others in spelled:
+                        others.clear()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = pa.schema(
