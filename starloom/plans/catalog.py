@@ -85,16 +85,19 @@ def seller_dimension(registry: DataFrame, cutoff: dt.datetime = FIRST_LOAD_CUTOF
     return upsert_sellers(first, registry)
 
 
-def review_dimension(reviews: DataFrame) -> DataFrame:
-    """One typed row per review_id (from its smallest order_id), keyed in review_id order."""
-    one = first_per_key(reviews, ["review_id"], ["order_id"])
-    typed = one.select(
+def typed_reviews(reviews: DataFrame) -> DataFrame:
+    """One typed row per review_id, from its smallest order_id."""
+    return first_per_key(reviews, ["review_id"], ["order_id"]).select(
         "review_id",
         score_1_to_5("review_score").alias("review_score"),
         "review_comment_title",
         parse_timestamp("review_creation_date").alias("review_creation_date"),
     )
-    keyed = assign_surrogate_keys(typed, "review_sk", order_by=["review_id"])
+
+
+def review_dimension(reviews: DataFrame) -> DataFrame:
+    """The reviews of ``typed_reviews``, keyed in review_id order."""
+    keyed = assign_surrogate_keys(typed_reviews(reviews), "review_sk", order_by=["review_id"])
     return keyed.select("review_sk", "review_id", "review_score", "review_comment_title", "review_creation_date")
 
 

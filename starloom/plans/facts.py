@@ -232,7 +232,7 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates(["order_id", "order_item_id"])
 
 
-def sales_fact(
+def sales_rows(
     order_lines: DataFrame,
     order_feed: DataFrame,
     customer_feed: DataFrame,
@@ -240,21 +240,23 @@ def sales_fact(
     dim_products: DataFrame,
     dim_sellers: DataFrame,
 ) -> DataFrame:
-    """One row per order item with the three surrogate keys and typed measures.
+    """One row per order item with the three surrogate keys and typed measures, without the fact's own key.
 
-    The customer key is the version valid at purchase.  A line whose order,
-    customer, product or seller is unknown, or whose purchase text is
-    malformed, is dropped.
+    The customer key is the version valid at purchase, looked up once per
+    order. A line whose order, customer, product or seller is unknown, or whose
+    purchase text is malformed, is dropped.
     """
     orders = staged_orders(order_feed).select(
         "order_id", "customer_id", parse_timestamp("order_purchase_timestamp").alias("purchase_ts")
     ).where(F.col("purchase_ts").isNotNull())
     cust = staged_customers(customer_feed).select("customer_id", "customer_unique_id")
-    lines = distinct_lines(order_lines).join(orders, "order_id", "inner").join(cust, "customer_id", "inner")
-    linked = lookup_as_of(lines, dim_customers, CUSTOMER_DIM, "customer_unique_id", "purchase_ts")
+    buyers = lookup_as_of(
+        orders.join(cust, "customer_id", "inner"), dim_customers, CUSTOMER_DIM, "customer_unique_id", "purchase_ts"
+    ).select("order_id", "customer_sk", "purchase_ts")
+    linked = distinct_lines(order_lines).join(buyers, "order_id", "inner")
     linked = linked.join(dim_products.select("product_id", "product_sk"), "product_id", "inner")
     linked = linked.join(dim_sellers.select("seller_id", "seller_sk"), "seller_id", "inner")
-    rows = linked.select(
+    return linked.select(
         "order_id",
         "order_item_id",
         "customer_sk",
@@ -264,9 +266,19 @@ def sales_fact(
         decimal_text("freight_value").cast("double").alias("freight_value"),
         F.col("purchase_ts").alias("order_purchase_timestamp"),
     )
-    return assign_surrogate_keys(rows, "sales_pk", order_by=["order_id", "order_item_id"]).select(
-        *SALES_COLUMNS
-    )
+
+
+def sales_fact(
+    order_lines: DataFrame,
+    order_feed: DataFrame,
+    customer_feed: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    dim_sellers: DataFrame,
+) -> DataFrame:
+    """The sales fact: ``sales_rows`` numbered from 1, in any order."""
+    rows = sales_rows(order_lines, order_feed, customer_feed, dim_customers, dim_products, dim_sellers)
+    return assign_surrogate_keys(rows, "sales_pk").select(*SALES_COLUMNS)
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

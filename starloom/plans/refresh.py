@@ -4,6 +4,7 @@ Layout of a warehouse folder::
 
     runs/<run_id>/staging/stg_<table>   verbatim staging copies
     runs/<run_id>/dim_customers         the merged Type 2 dimension
+    runs/<run_id>/built_on              the published run that dimension continues
     runs/<run_id>/fact_fulfillment      the rebuilt delivery fact
     runs/<run_id>/quarantine            order rows with malformed timestamps
     _steps/                             one row per completed step of a run
@@ -54,6 +55,10 @@ class RefreshCheckFailed(RuntimeError):
     """The key checks found violations; nothing was published."""
 
 
+class StaleRun(RuntimeError):
+    """The run's dimension was built on a history that later runs have replaced."""
+
+
 def _norm(path: str) -> str:
     p = path.rstrip("/")
     return p[len("file:") :] if p.startswith("file:") else p
@@ -81,6 +86,14 @@ def _log_step(spark: SparkSession, warehouse_dir: str, run_id: str, step: str) -
     )
 
 
+def _require_newest_base(spark: SparkSession, warehouse_dir: str, run_dir: str) -> None:
+    """Refuse to go on from a dimension that lacks what later runs have published."""
+    base = spark.read.parquet(f"{run_dir}/built_on").first()
+    current = published_run(spark, warehouse_dir)
+    if base.run_id != (current.run_id if current is not None else None):
+        raise StaleRun(f"{run_dir} was built on {base.run_id}, but {current.run_id} is published; start a new run")
+
+
 def published_run(spark: SparkSession, warehouse_dir: str) -> Row | None:
     """The newest published run (run_id, dimension and fact paths), or None."""
     log = read_if_exists(spark, f"{warehouse_dir}/_published")
@@ -154,6 +167,8 @@ def refresh(
     ``until`` stops after the named step, leaving the published warehouse
     untouched; calling again with the same arguments finishes the run.
     A run that was published before, even if others followed, changes nothing.
+    A half-done run cannot be finished once a later one is published: it raises
+    StaleRun, since its dimension lacks the later history.
     Raises RefreshCheckFailed, publishing nothing, when a key check fails; all
     violations are then in the run's ``violations`` table.
     """
@@ -182,10 +197,13 @@ def refresh(
             if current is not None
             else empty_dimension(spark, CUSTOMER_DIM)
         )
+        base = spark.createDataFrame([(current.run_id if current is not None else None,)], "run_id string")
+        write_table(base, f"{run_dir}/built_on")
         write_table(merge_snapshot(previous, stg_customers, batch_ts), f"{run_dir}/dim_customers")
         _log_step(spark, warehouse_dir, run_id, "dimension")
     if until == "dimension":
         return None
+    _require_newest_base(spark, warehouse_dir, run_dir)
     dim = spark.read.parquet(f"{run_dir}/dim_customers")
 
     if "fact" not in done:
@@ -200,6 +218,7 @@ def refresh(
     violations = write_counted(key_violations(dim, fact), f"{run_dir}/violations")
     if violations:
         raise RefreshCheckFailed(f"{violations} keys failed their checks: see {run_dir}/violations")
+    _require_newest_base(spark, warehouse_dir, run_dir)
     _publish(spark, warehouse_dir, run_id, f"{run_dir}/dim_customers", f"{run_dir}/fact_fulfillment")
     return spark.read.parquet(f"{run_dir}/fact_fulfillment")
 

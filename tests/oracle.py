@@ -18,6 +18,7 @@ TABLES = [
     "seller_registry",
     "zip_geolocation",
     "category_names",
+    "promise_changes",
 ]
 
 

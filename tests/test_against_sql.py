@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from starloom.plans import buyers, catalog, customers, delivery, facts, geo, refresh, sales, staging
+from starloom.plans import buyers, catalog, customers, delivery, facts, geo, order_audits, refresh, sales, staging
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -49,6 +49,9 @@ CASES = [
     ("customer_seller_distance", geo.customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL, False),
     ("warehouse_refresh", refresh.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL, False),
     ("foreign_key_check", facts.foreign_key_check, facts.FOREIGN_KEY_CHECK_SQL, False),
+    ("open_orders_daily", order_audits.open_orders_daily, order_audits.OPEN_ORDERS_DAILY_SQL, False),
+    ("delivery_promise_drift", order_audits.delivery_promise_drift, order_audits.DELIVERY_PROMISE_DRIFT_SQL, False),
+    ("order_load_reconciliation", order_audits.order_load_reconciliation, order_audits.ORDER_LOAD_RECONCILIATION_SQL, False),
     ("city_name_variants", customers.city_name_variants, customers.CITY_NAME_VARIANTS_SQL, False),
 ]
 

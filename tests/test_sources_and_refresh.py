@@ -17,6 +17,7 @@ from starloom.plans.refresh import (
     new_warehouse,
     published_dimension,
     published_run,
+    StaleRun,
     refresh,
 )
 from starloom.functions.text import NULL_TOKENS
@@ -167,3 +168,14 @@ def test_unreadable_table_is_not_a_missing_one(spark, scratch):
         file.write("no table")
     with pytest.raises(Exception, match=".+"):
         read_if_exists(spark, broken)
+
+
+def test_a_half_done_run_never_replaces_a_later_one(spark, sf0001):
+    warehouse = new_warehouse(spark, sf0001)
+    later = customers.INITIAL_LOAD_TS + dt.timedelta(days=1)
+    refresh(spark, sf0001, warehouse, customers.INITIAL_LOAD_TS, until="dimension")
+    refresh(spark, sf0001, warehouse, later)
+    before = published_run(spark, warehouse)
+    with pytest.raises(StaleRun):
+        refresh(spark, sf0001, warehouse, customers.INITIAL_LOAD_TS)
+    assert published_run(spark, warehouse) == before
