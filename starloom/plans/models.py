@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import score_1_to_5, zip5
 from starloom.functions.timestamps import whole_days_between, ntz
-from starloom.operators.dedupe import first_per_key, latest_per_key
+from starloom.operators.dedupe import first_per_key
 from starloom.plans.buyers import RFM_AS_OF, person_orders
 from starloom.plans.facts import delivered_candidates
 from starloom.plans.geo import centroids
@@ -56,13 +56,13 @@ def _fill_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def delivery_days_model(
-    spark: SparkSession, source_dir: str, min_support: int = 30
+    spark: SparkSession, source_dir: str, prior_orders: float = 10.0
 ) -> DataFrame:
     """Predicted delivery days of orders purchased after the cutoff.
 
-    The model is the training median of delivery days per customer state,
-    falling back to the overall median for states with fewer than
-    ``min_support`` training orders.  Delivery time is driven by the
+    The model is the training median of delivery days per customer state, drawn
+    towards the overall median as if ``prior_orders`` more orders of the state
+    had taken that long, so states with few orders stay close to it.  Delivery time is driven by the
     destination (the order's route); product weight, freight and season
     add nothing measurable on top, and the median is the error-minimising
     prediction under absolute error.  Medians come from mergeable quantile
@@ -73,15 +73,14 @@ def delivery_days_model(
     score = frame.where(F.col("purchase_ts") >= ntz(TRAINING_CUTOFF))
     median = F.percentile_approx("label", 0.5, 10_000)
     overall = train.agg(median.alias("m")).first()["m"]
-    per_state = (
-        train.groupBy("customer_state")
-        .agg(median.alias("state_median"), F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= min_support)
+    n = F.count(F.lit(1))
+    per_state = train.groupBy("customer_state").agg(
+        ((n * median + prior_orders * F.lit(overall)) / (n + prior_orders)).alias("state_days")
     )
     scored = score.join(per_state, "customer_state", "left")
     return scored.select(
         "order_id",
-        F.coalesce(F.col("state_median"), F.lit(overall)).cast("double").alias("predicted_days"),
+        F.coalesce(F.col("state_days"), F.lit(overall)).cast("double").alias("predicted_days"),
     )
 
 
