@@ -21,7 +21,7 @@ from starloom.operators.audits import (
 from starloom.operators.calendar import date_dimension
 from starloom.operators.dedupe import first_per_key, latest_per_key
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.ranking import count_smaller, lower_median, rank_in_groups
+from starloom.operators.ranking import count_smaller, lower_median, value_ranks
 from starloom.operators.scd1 import scd1_upsert
 from starloom.plans.customers import unify_city
 
@@ -132,9 +132,11 @@ def test_ranks_and_medians_match_brute_force(spark):
     rows = [(random.choice(["x", "y", None]), random.randint(-5, 20)) for _ in range(400)]
     rows += [("hot", v) for v in range(300)]
     df = spark.createDataFrame(rows, "g string, v int")
-    ranked = rank_in_groups(df, ["g"], "v", num_partitions=5).collect()
+    ranked = value_ranks(df, ["g"], "v", num_partitions=5).collect()
+    assert sorted(map(str, {(r.g, r.v) for r in ranked})) == sorted(map(str, set(rows))) and len(ranked) == len(set(rows))
     for r in ranked:
         same = [v for g, v in rows if g == r.g]
+        assert r._rows == same.count(r.v)
         assert r._smaller == sum(1 for v in same if v < r.v)
         assert r._group_rows == len(same)
     medians = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
