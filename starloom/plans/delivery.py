@@ -14,7 +14,7 @@ from starloom.functions.text import score_1_to_5
 from starloom.functions.timestamps import hours_between, month_start, parse_timestamp, whole_days_between
 from starloom.operators.calendar import date_dimension
 from starloom.operators.ranking import lower_median
-from starloom.plans.facts import CALENDAR_END, CALENDAR_START, fulfillment_fact
+from starloom.plans.facts import CALENDAR_END, CALENDAR_START, linked_deliveries
 from starloom.plans.customers import history_dimension
 from starloom.plans.sqltext import STAGED_CUSTOMERS_CTE, VALID_ORDERS_CTE, ts
 from starloom.plans.staging import order_states, valid_orders
@@ -149,7 +149,7 @@ FROM orders_v GROUP BY month
 def as_of_fact_and_history(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivery fact linked to versions valid at purchase, and that history dimension."""
     dim = history_dimension(spark, source_dir)
-    fact, _ = fulfillment_fact(
+    fact, _ = linked_deliveries(
         read_source(spark, source_dir, "order_feed"),
         read_source(spark, source_dir, "customer_feed"),
         dim,

@@ -72,10 +72,10 @@ def fulfillment_rows(candidates: DataFrame) -> DataFrame:
     )
 
 
-def fulfillment_fact(
+def linked_deliveries(
     order_feed: DataFrame, customer_feed: DataFrame, dim: DataFrame, as_of: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Build (fact, quarantine).
+    """Build (fact rows without the fact's own key, quarantine).
 
     ``as_of=False`` links each order to the person's current version, as a
     nightly rebuild does; ``as_of=True`` links it to the version valid when
@@ -87,8 +87,15 @@ def fulfillment_fact(
     else:
         cur = current_versions(dim, CUSTOMER_DIM).select("customer_unique_id", "customer_sk")
         linked = good.join(cur, "customer_unique_id", "inner")
-    fact = assign_surrogate_keys(fulfillment_rows(linked), "fulfillment_pk", order_by=["order_id"])
-    return fact.select(*FULFILLMENT_COLUMNS), quarantine
+    return fulfillment_rows(linked), quarantine
+
+
+def fulfillment_fact(
+    order_feed: DataFrame, customer_feed: DataFrame, dim: DataFrame, as_of: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Build (fact, quarantine): ``linked_deliveries`` numbered from 1, in any order."""
+    rows, quarantine = linked_deliveries(order_feed, customer_feed, dim, as_of)
+    return assign_surrogate_keys(rows, "fulfillment_pk").select(*FULFILLMENT_COLUMNS), quarantine
 
 
 def publish_fact(spark: SparkSession, fact: DataFrame, quarantine: DataFrame, name: str) -> DataFrame:
@@ -115,6 +122,7 @@ _VALID = (
     "AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
 )
 
+# The fact without fulfillment_pk, whose order is open.
 FULFILLMENT_FACT_BUILD_SQL = f"""
 WITH o AS (
   SELECT * FROM order_feed
@@ -134,8 +142,7 @@ WITH o AS (
   SELECT customer_unique_id, CAST(row_number() OVER (ORDER BY customer_unique_id) AS BIGINT) AS customer_sk
   FROM (SELECT DISTINCT customer_unique_id FROM customer_feed) t
 )
-SELECT CAST(row_number() OVER (ORDER BY order_id) AS BIGINT) AS fulfillment_pk,
-       v.order_id, dim.customer_sk, CAST(v.p AS DATE) AS order_purchase_date,
+SELECT v.order_id, dim.customer_sk, CAST(v.p AS DATE) AS order_purchase_date,
        v.p AS shipping_limit_date, v.d AS order_delivered_customer_date,
        CAST(date_sub('day', v.p, v.d) AS INTEGER) AS delivery_actual_days
 FROM v JOIN dim USING (customer_unique_id)
@@ -184,7 +191,6 @@ def merge_fact_by_order(
     added = assign_surrogate_keys(
         replaced.where(F.col("fulfillment_pk").isNull()).drop("fulfillment_pk"),
         "fulfillment_pk",
-        order_by=["order_id"],
         start=max_pk,
     )
     untouched = fact.join(touched, "order_id", "left_anti")
@@ -394,7 +400,7 @@ def fact_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = read_source(spark, source_dir, "customer_feed")
     orders = read_source(spark, source_dir, "order_feed")
     dim = materialize(initial_load(customers, INITIAL_LOAD_TS))
-    fact, _ = fulfillment_fact(orders, customers, dim)
+    fact, _ = linked_deliveries(orders, customers, dim)
     return orphan_audit(fact, dim, "customer_sk")
 
 
@@ -418,7 +424,7 @@ def fulfillment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = read_source(spark, source_dir, "customer_feed")
     orders = read_source(spark, source_dir, "order_feed")
     dim = materialize(initial_load(customers, INITIAL_LOAD_TS))
-    fact, _ = fulfillment_fact(orders, customers, dim)
+    fact, _ = linked_deliveries(orders, customers, dim)
     return fulfillment_report_rows(fact, dim)
 
 

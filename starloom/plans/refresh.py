@@ -260,7 +260,7 @@ v AS (
   FROM latest_orders o JOIN customers_v c USING (customer_id)
   WHERE o.order_delivered_customer_date IS NOT NULL
 )
-SELECT CAST(row_number() OVER (ORDER BY v.order_id) AS BIGINT) AS fulfillment_pk, v.order_id, m.customer_sk,
+SELECT v.order_id, m.customer_sk,
        CAST(v.p AS DATE) AS order_purchase_date, v.p AS shipping_limit_date, v.d AS order_delivered_customer_date,
        CAST(date_sub('day', v.p, v.d) AS INTEGER) AS delivery_actual_days
 FROM v JOIN merged m ON m.customer_unique_id = v.customer_unique_id AND m.is_current
@@ -268,5 +268,6 @@ WHERE v.p IS NOT NULL AND v.d IS NOT NULL
 """
 
 
-# The refreshed fact: the rebuilt delivery fact keyed to the merged dimension's current rows.
+# The refreshed fact without fulfillment_pk, whose order is open: the rebuilt
+# delivery fact keyed to the merged dimension's current rows.
 WAREHOUSE_REFRESH_SQL = _refresh_sql()

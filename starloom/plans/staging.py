@@ -108,26 +108,31 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
 """
 
 
+def malformed_rows(order_feed: DataFrame) -> DataFrame:
+    """The distinct feed rows that hold malformed timestamp text, whole, with ``malformed_columns``.
+
+    NULL is not malformed, the empty string is. A row kept whole can be mended
+    and loaded again.
+    """
+    faults = F.array_compact(
+        F.array(*[F.when(is_malformed_timestamp(c), F.lit(c)) for c in ORDER_TIMESTAMP_COLUMNS])
+    )
+    return order_feed.withColumn("malformed_columns", faults).where(F.size("malformed_columns") > 0).distinct()
+
+
 def order_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every malformed timestamp value of the order feed, written to a quarantine table.
+    """Write the order feed's malformed rows to a quarantine table and list each malformed value.
 
-    One row per distinct (order_id, extracted_at, column_name); NULL is not
-    malformed, the empty string is.
+    One row per distinct (order_id, extracted_at, column_name).
     """
     feed = read_source(spark, source_dir, "order_feed")
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-            for c in ORDER_TIMESTAMP_COLUMNS
-        ]
-    )
-    flagged = (
-        feed.select("order_id", "extracted_at", F.explode(cells).alias("cell"))
-        .select("order_id", "extracted_at", "cell.column_name", "cell.value")
-        .where(is_malformed_timestamp("value"))
+    held = write_table(malformed_rows(feed), scratch_path(spark, "order_feed_quarantine"))
+    values = F.create_map(*[x for c in ORDER_TIMESTAMP_COLUMNS for x in (F.lit(c), F.col(c))])
+    return (
+        held.select("order_id", "extracted_at", F.explode("malformed_columns").alias("column_name"), values.alias("text"))
+        .select("order_id", "extracted_at", "column_name", F.col("text")[F.col("column_name")].alias("value"))
         .dropDuplicates(["order_id", "extracted_at", "column_name"])
     )
-    return write_table(flagged, scratch_path(spark, "order_feed_quarantine"))
 
 
 ORDER_FEED_VALIDATION_SQL = """

@@ -21,7 +21,6 @@ CASES = [
     ("surrogate_key_assignment", customers.surrogate_key_assignment, customers.SURROGATE_KEY_ASSIGNMENT_SQL, False),
     ("unify_customer_city", customers.unify_customer_city, customers.UNIFY_CUSTOMER_CITY_SQL, False),
     ("city_conflict_count", customers.city_conflict_count, customers.CITY_CONFLICT_COUNT_SQL, False),
-    ("fulfillment_fact_build", facts.fulfillment_fact_build, facts.FULFILLMENT_FACT_BUILD_SQL, False),
     ("fulfillment_report", facts.fulfillment_report, facts.FULFILLMENT_REPORT_SQL, True),
     ("fact_orphan_audit", facts.fact_orphan_audit, facts.FACT_ORPHAN_AUDIT_SQL, False),
     ("product_dim_upsert", catalog.product_dim_upsert, catalog.PRODUCT_DIM_UPSERT_SQL, False),
@@ -47,7 +46,6 @@ CASES = [
     ("rfm_segments", buyers.rfm_segments, buyers.RFM_SEGMENTS_SQL, False),
     ("zip_centroids", geo.zip_centroids, geo.ZIP_CENTROIDS_SQL, False),
     ("customer_seller_distance", geo.customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL, False),
-    ("warehouse_refresh", refresh.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL, False),
     ("foreign_key_check", facts.foreign_key_check, facts.FOREIGN_KEY_CHECK_SQL, False),
     ("open_orders_daily", order_audits.open_orders_daily, order_audits.OPEN_ORDERS_DAILY_SQL, False),
     ("delivery_promise_drift", order_audits.delivery_promise_drift, order_audits.DELIVERY_PROMISE_DRIFT_SQL, False),
@@ -61,3 +59,20 @@ CASES = [
 def test_job_matches_sql(spark, data_dir, dataset, name, job, sql, ordered):
     source = os.path.join(data_dir, dataset)
     assert_same_rows(job(spark, source), duckdb_result(source, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (facts.fulfillment_fact_build, facts.FULFILLMENT_FACT_BUILD_SQL),
+        (refresh.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
+    ],
+    ids=["fulfillment_fact_build", "warehouse_refresh"],
+)
+def test_delivery_fact_matches_sql_and_is_numbered_without_gaps(spark, data_dir, dataset, job, sql):
+    source = os.path.join(data_dir, dataset)
+    fact = job(spark, source)
+    assert_same_rows(fact.drop("fulfillment_pk"), duckdb_result(source, sql))
+    numbers = sorted(r[0] for r in fact.select("fulfillment_pk").collect())
+    assert numbers == list(range(1, len(numbers) + 1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import buyers, customers, delivery, facts, models, quality
 from starloom.plans.staging import staged_orders, upsert_latest
+from starloom.session import materialize
 from starloom.sources.tables import SOURCE_TABLES, read_source
 
 
@@ -51,12 +52,17 @@ def test_incremental_fact_equals_rebuild_and_keeps_keys(spark, sf0001):
     orders = read_source(spark, sf0001, "order_feed")
     feed = read_source(spark, sf0001, "customer_feed")
     before = F.col("extracted_at") < F.lit(facts.UPSERT_CUTOFF)
-    dim = customers.initial_load(feed, customers.INITIAL_LOAD_TS)
+    dim = materialize(customers.initial_load(feed, customers.INITIAL_LOAD_TS))
     base, _ = facts.fulfillment_fact(orders.where(before), feed.where(before), dim)
+    base = materialize(base)
+    merged = facts.merge_fact_by_order(base, orders.where(~before), feed.where(~before), orders, feed, dim)
+    merged = materialize(merged)
+    assert keyed(merged, cols) == keyed(rebuilt, cols)
     touched = orders.where(~before).select("order_id").union(
         orders.join(feed.where(~before).select("customer_id"), "customer_id", "left_semi").select("order_id")
     )
     kept = base.join(touched, "order_id", "left_anti").select("order_id", "fulfillment_pk")
+    assert kept.count() > 0
     assert kept.exceptAll(merged.select("order_id", "fulfillment_pk")).count() == 0
 
 
