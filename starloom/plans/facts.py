@@ -259,7 +259,8 @@ def sales_rows(
     buyers = lookup_as_of(
         orders.join(cust, "customer_id", "inner"), dim_customers, CUSTOMER_DIM, "customer_unique_id", "purchase_ts"
     ).select("order_id", "customer_sk", "purchase_ts")
-    linked = distinct_lines(order_lines).join(buyers, "order_id", "inner")
+    # Lines meet their order first: repeats are then already in one place and need not move again.
+    linked = distinct_lines(order_lines.join(buyers, "order_id", "inner"))
     linked = linked.join(dim_products.select("product_id", "product_sk"), "product_id", "inner")
     linked = linked.join(dim_sellers.select("seller_id", "seller_sk"), "seller_id", "inner")
     return linked.select(

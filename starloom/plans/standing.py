@@ -51,7 +51,8 @@ class Warehouse:
         if exists and layer != "staging":
             rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.read(layer, table).schema])
         path = f"{self.folder}/{layer}/{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Ids fill most of the tables; this codec halves them where the default hardly shortens them.
+        rows.write.parquet(path, compression="zstd")
         if exists and rows.schema.names == self.read(layer, table).schema.names:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(name)

@@ -58,6 +58,23 @@ def test_creating_again_drops_nothing_and_readers_keep_their_rows(sf0001, loaded
     warehouse.replace("warehouse", "dim_sellers", reader)
 
 
+def test_order_lines_move_once_to_meet_their_order(spark, sf0001, loaded, capsys):
+    warehouse, _, _ = loaded
+    sources = [read_source(spark, sf0001, name) for name in ("order_lines", "order_feed", "customer_feed")]
+    dims = [warehouse.read("warehouse", name) for name in ("dim_customers", "dim_products", "dim_sellers")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = facts.sales_rows(sources[0].unionByName(sources[0]), *sources[1:], *dims)
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert rows.count() == facts.sales_rows(*sources, *dims).count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(order_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "order_item_id" in line.split("hashpartitioning(")[1].split(")")[0]]
+
+
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
 def withdrawn(request, spark):
     """(feed, faulty rows, history before, corrected history, withdrawn keys)"""
