@@ -32,7 +32,13 @@ def far_zone(spark):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_jobs_ignore_the_session_time_zone(far_zone, data_dir, job, sql):
     source = os.path.join(data_dir, "sf0.001")
-    assert_same_rows(job(far_zone, source), duckdb_result(source, sql))
+    result = job(far_zone, source)
+    if "fulfillment_pk" in result.columns:
+        # The fact's own keys are 1 to n in any order, so SQL gives the other columns.
+        numbers = sorted(row[0] for row in result.select("fulfillment_pk").collect())
+        assert numbers == list(range(1, len(numbers) + 1))
+        result = result.drop("fulfillment_pk")
+    assert_same_rows(result, duckdb_result(source, sql))
 
 
 def test_elapsed_time_crosses_a_clock_change(far_zone):
