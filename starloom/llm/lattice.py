@@ -11,6 +11,8 @@ BLOCK = 4096
 BLOCK_BYTES = 2**18
 # Ends whose matching pieces are held at once while pieces are counted.
 SECTION = 256
+# Leading bits of a hash that tell most strings from all pieces.
+MARKED_BITS = 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +35,8 @@ class Lattice:
         hashes = np.array([piece_hash(piece) for piece in pieces], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
+        self.marked = np.zeros(2**MARKED_BITS, bool)
+        self.marked[self.hashes >> np.uint64(64 - MARKED_BITS)] = True
         self.longest = max(map(len, pieces))
         self.rescore(scores)
 
@@ -65,9 +69,15 @@ class Lattice:
             open_hashes = np.concatenate([open_hashes[-(self.longest - 1) :], fresh]) * _STEP + (letters[end - 1] + np.uint64(1))
             if end <= after:
                 continue  # only opens the pieces that reach into the section
-            at = np.minimum(np.searchsorted(self.hashes, open_hashes), len(self.hashes) - 1)
-            found = self.hashes[at] == open_hashes
-            yield end - len(open_hashes), np.where(found, at, -1), np.where(found, self.scores[at], -np.inf)
+            # Few strings are pieces, so only those with a piece's leading bits are searched for.
+            likely = np.flatnonzero(self.marked[open_hashes >> np.uint64(64 - MARKED_BITS)])
+            hashes = open_hashes.ravel()[likely]
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            same = self.hashes[at] == hashes
+            likely, at = likely[same], at[same]
+            found, scores = np.full(open_hashes.shape, -1), np.full(open_hashes.shape, -np.inf)
+            found.ravel()[likely], scores.ravel()[likely] = at, self.scores[at]
+            yield end - len(open_hashes), found, scores
 
     @staticmethod
     def _sum(terms: np.ndarray) -> np.ndarray:
