@@ -19,8 +19,8 @@ SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2
 # A word with the white space before it, or white space at the end of a text. Tokenizers that
 # split before white space never build a token across two of these pieces.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Pieces that one worker remembers. Frequent pieces turn up early, so the later half makes room.
-REMEMBERED = 500_000
+# Pieces that one worker remembers, at some 200 bytes each. Frequent pieces turn up early, so the later half makes room.
+REMEMBERED = 1_000_000
 # Keeps the first ranks of a vocabulary from taking most of the probability.
 FLAT = 30.0
 
