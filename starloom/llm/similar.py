@@ -116,48 +116,53 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, "id long, n long, same binary, prefix array<long>, matches int")
 
 
-def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    """The whole n-gram set of each document: id and grams."""
+def few(ids: DataFrame) -> DataFrame:
+    """A stored list of ids, sent to every task if it is short."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [np.unique(grams).view(np.int64) for grams in all_shingles(batch["text"], words, hashes)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
-    return texts.select("id", "text").mapInArrow(collect, "id long, grams array<long>")
+def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the columns of both rows of ``rows`` (id, ...), named like n_a and n_b.
 
-
-def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough. Only texts that occur in a pair are read again."""
+    Only rows that occur in a pair are moved, and rows that are equal count once.
+    """
     pairs = stored(pairs, "candidates")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
-    involved = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
-    sets = stored(shingle_sets(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
-    left = sets.select(F.col("id").alias("a"), F.col("grams").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("common", common)
-        .filter(100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common")))
-        .select("a", "b")
-    )
+    involved = rows.join(few(ids), "id", "left_semi").repartition("id").distinct()
+    for x in "ab":
+        pairs = pairs.join(involved.select([F.col(name).alias(x if name == "id" else f"{name}_{x}") for name in rows.columns]), x)
+    return pairs
 
 
-def sharing_enough(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose prefixes share as many n-grams as the less demanding of the two asks for."""
-    left, right = (
-        signed.select(F.col("id").alias(x), *[F.col(name).alias(f"{name}_{x}") for name in ("n", "matches", "prefix")]) for x in "ab"
-    )
-    matches = F.least("matches_a", "matches_b")
+def sharing_enough(pairs: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can still be similar, judged by their prefixes.
+
+    All prefixes follow one order of n-grams. So the set whose prefix ends first
+    shares with the other what the prefixes share, and at most all of its own rest.
+    """
+    rest = F.greatest(*[F.col(f"n_{x}") - F.size(f"prefix_{x}") for x in "ab"])
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    met = both_sides(pairs, chosen.select("id", "n", "prefix"))
+    return met.filter((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole n-gram sets are similar enough.
 
-    def head(x: str) -> Column:
-        size = F.col(f"n_{x}") - F.ceil(percent * F.col(f"n_{x}") / 100) + matches
-        return F.slice(f"prefix_{x}", F.lit(1), size.cast("int"))
+    Texts are moved and split again where they meet, since they take half the room of their sets.
+    """
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            left, right = (map(np.unique, all_shingles(batch[name], words, hashes)) for name in ("text_a", "text_b"))
+            enough = []
+            for one, other in zip(left, right, strict=True):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                enough.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").filter(F.size(F.array_intersect(head("a"), head("b"))) >= matches).select("a", "b")
+    return both_sides(pairs, texts).mapInArrow(similar, "a long, b long")
 
 
 def may_match(percent: int, x: str, y: str) -> Column:
@@ -190,15 +195,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     repeat an id should repeat its text. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().cast("binary").alias("text"))
-    signed = stored(signatures(texts, words, percent), "signatures")
-    sets = signed.filter("n > 0 AND id IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"))
-    chosen = signed.join(sets, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
-    entries = stored(chosen.select("id", F.posexplode("prefix").alias("place", "gram")), "prefixes")
-    several = entries.groupBy("gram").count().filter("count > 1").select("gram")
-    met = entries.join(several, "gram").join(chosen.select("id", "n", "matches"), "id")
-    members = stored(met, "members")
-    origins = members.groupBy("gram").agg(F.min(F.struct("place", "id", "n")).alias("first"))
-    shared = stored(members.join(origins, "gram"), "shared")
+    signed = stored(signatures(texts, words, percent).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    usable = signed.filter("n > 0 AND id IS NOT NULL")
+    sets = usable.groupBy("same").agg(F.min(F.struct("id", "row")).alias("first")).select("same", "first.*")
+    # Rows whose set has been seen are mostly few: leaving them out moves no prefixes.
+    repeats = stored(usable.select("row").join(sets.select("row"), "row", "left_anti"), "repeats")
+    chosen = usable.join(few(repeats), "row", "left_anti")
+    # Each n-gram's list is shuffled once: its origin, its length and its entries come from the same files.
+    entries = chosen.select("id", "n", "matches", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
+    origins = entries.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "matches")).alias("first"), F.count("gram").alias("entries"))
+    shared = stored(entries.join(origins.filter("entries > 1").drop("entries"), "gram"), "shared")
 
     near_origin = (
         shared.withColumn("own", F.struct("place", "n"))
@@ -206,7 +212,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
         .distinct()
     )
-    links = stored(verified(near_origin, texts, words, percent), "links")
+    links = stored(verified(sharing_enough(near_origin, chosen, percent), texts, words, percent), "links")
     joined = connected(links)
 
     group = F.coalesce("component", "id")

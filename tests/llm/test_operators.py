@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from starloom.llm import exact, mixing, outliers, packing, passages, repeats, scoring, shards, similar, token_counts
 from starloom.llm.lattice import Lattice
 from starloom.llm.tokens import scored_pieces, tokenizer_path
+from starloom.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, hash int, size string"
 
@@ -257,6 +259,22 @@ def test_texts_of_one_template_are_not_linked(spark):
     assert {i: row.component_id for i, row in found.items()} == {i: i % 300 for i in range(305)}
 
 
+def test_similar_groups_store_less_than_half_the_text(spark):
+    # Invented texts of random words; every tenth has a near copy.
+    draw = random.Random(3)
+    rows = [(i, " ".join(f"w{draw.randrange(9000)}" for _ in range(1500))) for i in range(400)]
+    rows += [(400 + i, f"{rows[i][1]} more") for i in range(0, 400, 10)]
+    folder = Path(scratch_path(spark, "x").removeprefix("file:")).parent
+
+    def size() -> int:
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+    before = size()
+    found = by_id(similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: row.component_id for i, row in found.items()} == {i: i % 400 for i, _ in rows}
+    assert size() - before < sum(len(text) for _, text in rows) / 2
+
+
 def test_lattice_score_owes_nothing_to_word_counts(docs, texts, monkeypatch):
     path = tokenizer_path("piece_bpe_32k.model")
     vocabulary = scored_pieces(path)
